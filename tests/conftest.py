@@ -17,12 +17,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    from pyspark.sql import SparkSession
-
     ckpt = tempfile.mkdtemp(prefix="tidewell-test-")
-    builder = SparkSession.builder.config("spark.checkpoint.dir", ckpt)
-    builder.getOrCreate()
-    session = local_session(cores=8, shuffle_partitions=8)
+    session = local_session(cores=8, shuffle_partitions=8, conf={"spark.checkpoint.dir": ckpt})
     yield session
     session.stop()
 

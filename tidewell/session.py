@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
-                  app: str = "tidewell") -> SparkSession:
+                  app: str = "tidewell", conf: dict[str, str] | None = None) -> SparkSession:
     """A single-machine session with AQE on, the web UI off and a checkpoint folder set."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -25,6 +25,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
         .config("spark.driver.memory", "16g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     shared_dir(spark)
