@@ -47,9 +47,17 @@ def distinct_counts(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> D
     other = [f.name for f in fields if f.name not in set(floating)]
     types = {f.name: f.dataType.simpleString() for f in fields}
     if approx:
-        aggs = [F.approx_count_distinct(F.when(~F.isnan(c), F.col(c) + 0.0) if c in floating
-                                        else F.col(c), rsd).alias(c) for c in df.columns]
-        counts = df.agg(*aggs).unpivot([], df.columns, "column", "n_distinct")
+        # One sketch per (column) group keeps the aggregation buffer small; a single wide
+        # aggregate would carry every column's registers as separate buffer fields.
+        num = (df.select(*floating).unpivot([], floating, "column", "v")
+               .groupBy("column").agg(F.approx_count_distinct(
+                   F.when(~F.isnan("v"), F.col("v") + 0.0), rsd).alias("n_distinct")))
+        counts = num
+        if other:
+            txt = (df.select(*[F.col(c).cast("string").alias(c) for c in other])
+                   .unpivot([], other, "column", "v")
+                   .groupBy("column").agg(F.approx_count_distinct("v", rsd).alias("n_distinct")))
+            counts = num.unionByName(txt)
     else:
         long = (df.select(*floating).unpivot([], floating, "column", "v")
                 .where(F.col("v").isNotNull() & ~F.isnan("v"))

@@ -14,7 +14,6 @@ from tidewell.functions.calendar import (
     calendar_fourier,
     calendar_parts,
     cyclical,
-    nth_weekday_after,
     period_boundary_flags,
     seasonal_flags,
 )
@@ -24,6 +23,7 @@ from tidewell.operators.calendar import (
     add_time_features,
     add_trading_calendar_features,
     trading_day_of_month,
+    forecast_horizon,
     trading_day_of_year,
 )
 from tidewell.plans.common import wide_feed
@@ -92,14 +92,6 @@ def trading_calendar_features_job(spark: SparkSession, root: str) -> DataFrame:
     return df.select(*KEY, *TRADING_CALENDAR_FEATURES)
 
 
-def forecast_horizon(last: DataFrame, keys: list[str], time: str = "Dates",
-                     steps: int = HORIZON) -> DataFrame:
-    """(keys, step, Dates): the next ``steps`` weekdays after each series' ``time`` value."""
-    s = last.select(*keys, time, F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("step"))
-    return s.select(*keys, F.col("step").cast("int").alias("step"),
-                    nth_weekday_after(time, "step").alias("Dates"))
-
-
 def business_day_range_job(spark: SparkSession, root: str) -> DataFrame:
     """The 360 weekdays after each series' last training day."""
     last = read_table(spark, root, TRAIN).groupBy("series_id").agg(F.max("Dates").alias("Dates"))
