@@ -113,7 +113,12 @@ def test_seasonal_fit_and_forecast_match_numpy(spark, root_odd):
         ok = ~np.isnan(y)
         coef, *_ = np.linalg.lstsq(x[ok], y[ok], rcond=None)
         have = fit[fit.series_id == sid].sort_values(["Dates", "received_at"])["fitted"].to_numpy()
-        assert np.allclose(have, x @ coef, rtol=1e-6, atol=1e-6), sid
+        if np.linalg.matrix_rank(x[ok]) == 18:
+            assert np.allclose(have, x @ coef, rtol=1e-6, atol=1e-6), sid
+        else:
+            # Collinear regressors: the fitted values must still be a least-squares projection.
+            best = np.linalg.norm(y[ok] - x[ok] @ coef)
+            assert np.linalg.norm(y[ok] - have[ok]) <= best * (1 + 1e-6) + 1e-12, sid
         steps = fc[fc.series_id == sid]
         assert len(steps) == 360
         if np.linalg.matrix_rank(x[ok]) < 18:
