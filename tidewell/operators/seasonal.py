@@ -56,7 +56,12 @@ def fit_coefficients(design: DataFrame, spec: SeriesSpec, y: str = "y") -> DataF
         x = fit[REGRESSORS].to_numpy(dtype="float64")
         target = fit[y].to_numpy(dtype="float64")
         if len(fit):
-            coef, _, rank, _ = np.linalg.lstsq(x, target, rcond=None)
+            # Equilibrated columns (the trend grows with N, the rest are O(1)) make the rank
+            # decision of the solve depend on the geometry rather than on units.
+            norms = np.linalg.norm(x, axis=0)
+            norms[norms == 0] = 1.0
+            scaled, _, rank, _ = np.linalg.lstsq(x / norms, target, rcond=None)
+            coef = scaled / norms
         else:
             coef, rank = np.full(len(REGRESSORS), np.nan), 0
         out = {k: [pdf[k].iloc[0]] for k in keys}
