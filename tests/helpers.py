@@ -22,10 +22,16 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def run_sql(root: str, sql: str) -> pd.DataFrame:
-    return duck(root).sql(sql).df()
+    res = duck(root).sql(sql)
+    table = res.arrow() if hasattr(res, "arrow") else res.to_arrow_table()
+    if hasattr(table, "read_all"):
+        table = table.read_all()
+    return table.to_pandas()
 
 
 def _norm(v):
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        v = v.item()
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
