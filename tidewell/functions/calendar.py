@@ -25,8 +25,7 @@ LAST_WEEK_MIN_DAY = 16
 
 def parse_date(text: str | Column, fmt: str = "yyyy-MM-dd") -> Column:
     """Date from text after trimming spaces; NULL when the text is not a valid date."""
-    return F.try_to_date(F.trim(col(text)), F.lit(fmt)) if hasattr(F, "try_to_date") \
-        else F.to_date(F.trim(col(text)), fmt)
+    return F.try_to_date(F.trim(col(text)), fmt)
 
 
 def calendar_parts(d: str | Column) -> dict[str, Column]:
