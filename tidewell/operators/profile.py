@@ -86,15 +86,16 @@ SKETCH_ACCURACY = 10_000
 
 
 def exact_quantiles(long: DataFrame, group: Sequence[str], value: str,
-                    probs: Sequence[float]) -> DataFrame:
+                    probs: Sequence[float], extra: Sequence = ()) -> DataFrame:
     """Linearly interpolated quantiles at 0-based position p (n - 1), per group, without
     collecting whole groups.
 
     A first pass sketches each group (mergeable, map-side) to bracket the two order statistics a
     quantile needs; a second pass counts the values below the bracket and keeps only the values
     inside it (about 6 / accuracy of the group), whose sorted positions give the exact answer.
-    Groups of at most ``SMALL_GROUP`` values keep all of them. Output: group columns, ``n`` and
-    ``q0``, ``q1``, ... in the order of ``probs``.
+    Groups of at most ``SMALL_GROUP`` values keep all of them. Output: group columns, ``n``,
+    the ``extra`` aggregates (computed in the sketch pass) and ``q0``, ``q1``, ... in the order
+    of ``probs``.
     """
     group = list(group)
     margin = 3.0 / SKETCH_ACCURACY
@@ -103,8 +104,10 @@ def exact_quantiles(long: DataFrame, group: Sequence[str], value: str,
         marks += [max(0.0, p - margin), min(1.0, p + margin)]
     v = F.col(value)
     sk = long.where(v.isNotNull()).groupBy(*group).agg(
-        F.count(v).alias("n"),
+        F.count(v).alias("n"), *extra,
         F.percentile_approx(v, marks, SKETCH_ACCURACY).alias("_marks"))
+    extra_names = [c for c in sk.columns if c not in {*group, "n", "_marks"}]
+    sk = sk.cache()
     small = F.col("n") <= SMALL_GROUP
     bounds = [F.col("n")]
     for j in range(len(probs)):
@@ -112,6 +115,7 @@ def exact_quantiles(long: DataFrame, group: Sequence[str], value: str,
                       .alias(f"_lo{j}"))
         bounds.append(F.when(small, F.lit(float("inf"))).otherwise(F.col("_marks")[2 * j + 1])
                       .alias(f"_hi{j}"))
+    stats = sk.select(*group, *extra_names)
     sk = sk.select(*group, *bounds)
     # One row per group: its size is bounded by the number of groups, not by the data.
     joined = long.where(v.isNotNull()).join(F.broadcast(sk), group)
@@ -135,7 +139,8 @@ def exact_quantiles(long: DataFrame, group: Sequence[str], value: str,
         q = F.when(frac == 0, a).otherwise(a + (b - a) * frac)
         outs.append(F.when(ok, q).otherwise(F.raise_error(
             F.lit("quantile bracket missed its order statistic"))).alias(f"q{j}"))
-    return br.select(*group, "n", *outs)
+    res = br.select(*group, "n", *outs)
+    return res.join(stats, group) if extra_names else res
 
 
 def describe(long: DataFrame, columns: Sequence[str], approx: bool = False,
@@ -146,19 +151,19 @@ def describe(long: DataFrame, columns: Sequence[str], approx: bool = False,
     linearly; ``approx`` returns sketch values whose rank is within n / accuracy of p n.
     """
     v = F.col("value")
-    base = long.groupBy("column").agg(F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-                                      F.min(v).alias("min"), F.max(v).alias("max"))
+    moments = [F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
+               F.max(v).alias("max")]
     if approx:
-        q = long.groupBy("column").agg(F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
-                                       .alias("_q"))
-        q = q.select("column", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
-                     F.col("_q")[2].alias("q75"))
+        q = long.groupBy("column").agg(*moments, F.percentile_approx(
+            v, [0.25, 0.5, 0.75], accuracy).alias("_q"))
+        q = q.select("column", "mean", "std", "min", "max", F.col("_q")[0].alias("q25"),
+                     F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"))
     else:
-        q = exact_quantiles(long, ["column"], "value", [0.25, 0.5, 0.75]).select(
-            "column", F.col("q0").alias("q25"), F.col("q1").alias("q50"),
-            F.col("q2").alias("q75"))
+        q = exact_quantiles(long, ["column"], "value", [0.25, 0.5, 0.75], moments).select(
+            "column", "mean", "std", "min", "max", F.col("q0").alias("q25"),
+            F.col("q1").alias("q50"), F.col("q2").alias("q75"))
     names = long.sparkSession.createDataFrame([(c,) for c in columns], "column string")
-    return (names.join(base, "column", "left").join(q, "column", "left")
+    return (names.join(q, "column", "left")
             .select("column", "mean", "std", "min", "q25", "q50", "q75", "max"))
 
 

@@ -78,7 +78,7 @@ def _mean_model_errors(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     rows, pos, n = _positions(spark, root)
     folds = V.fold_bounds(n, k)
     m = rows.agg(F.avg("label")).first()[0]
-    scored = V.with_positions(rows, F.broadcast(pos)).withColumn("prediction", F.lit(m))
+    scored = V.with_positions(rows, pos, n).withColumn("prediction", F.lit(m))
     return V.fold_errors(scored, folds)
 
 
@@ -109,7 +109,7 @@ def metric_store_job(spark: SparkSession, root: str, model_id: str = "mean_v1")
 
 def walk_forward_score_job(spark: SparkSession, root: str) -> DataFrame:
     rows, pos, n = _positions(spark, root)
-    return V.mean_walk_forward(V.with_positions(rows, F.broadcast(pos)), V.fold_bounds(n, 3))
+    return V.mean_walk_forward(V.with_positions(rows, pos, n), V.fold_bounds(n, 3))
 
 
 def naive_mse_job(spark: SparkSession, root: str) -> DataFrame:
