@@ -51,6 +51,7 @@ def test_missing_target_is_refused(spark):
 
 
 def test_upsert_ignores_batching_and_repeats(spark):
+    # Made-up deliveries: a revision, a later NULL revision and an earlier arrival.
     rows = [(1, "2024-01-01", 1.0, 1), (1, "2024-01-01", 2.0, 3), (1, "2024-01-02", 5.0, 2),
             (2, "2024-01-01", None, 4), (2, "2024-01-01", 7.0, 2)]
     df = spark.createDataFrame(rows, "series_id long, Dates string, v double, received_at long")
