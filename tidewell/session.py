@@ -60,3 +60,4 @@ def run_dir(spark: SparkSession, name: str) -> str:
         base = base[len("file:"):]
     path = os.path.join(base, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
