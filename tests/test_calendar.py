@@ -1,4 +1,4 @@
-"""Calendar jobs against reference SQL, and hand-checked calendar edges."""
+"""Calendar jobs against restating SQL, and hand-checked calendar edges."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["root_small", "root_odd"])
-def test_matches_reference_sql(spark, request, which, job, sql, key):
+def test_matches_restating_sql(spark, request, which, job, sql, key):
     root = request.getfixturevalue(which)
     assert_frames_match(spark_pdf(job(spark, root)), run_sql(root, sql), key)
 

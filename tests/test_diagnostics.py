@@ -1,4 +1,4 @@
-"""Per-series diagnostics: reference SQL where it states the result, NumPy brute force elsewhere."""
+"""Per-series diagnostics: restating SQL where it states the result, NumPy brute force elsewhere."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["root_small", "root_odd"])
-def test_matches_reference_sql(spark, request, which, job, sql, key):
+def test_matches_restating_sql(spark, request, which, job, sql, key):
     root = request.getfixturevalue(which)
     assert_frames_match(spark_pdf(job(spark, root)), run_sql(root, sql), key,
                         rtol=1e-7, atol=1e-9)

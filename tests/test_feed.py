@@ -1,4 +1,4 @@
-"""Feed row jobs against reference SQL, plus error paths and merge laws."""
+"""Feed row jobs against restating SQL, plus error paths and merge laws."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["root_small", "root_odd"])
-def test_matches_reference_sql(spark, request, which, job, sql, key):
+def test_matches_restating_sql(spark, request, which, job, sql, key):
     root = request.getfixturevalue(which)
     assert_frames_match(spark_pdf(job(spark, root)), run_sql(root, sql), key)
 

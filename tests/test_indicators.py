@@ -1,4 +1,4 @@
-"""Indicator jobs against their reference SQL, on the small and the odd tables."""
+"""Indicator jobs against their restating SQL, on the small and the odd tables."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["root_small", "root_odd"])
-def test_matches_reference_sql(spark, request, which, job, sql, key):
+def test_matches_restating_sql(spark, request, which, job, sql, key):
     root = request.getfixturevalue(which)
     got = spark_pdf(job(spark, root))
     want = run_sql(root, sql)

@@ -1,4 +1,4 @@
-"""Profiling jobs against reference SQL; approximate jobs within their stated bounds."""
+"""Profiling jobs against restating SQL; approximate jobs within their stated bounds."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["root_small", "root_odd"])
-def test_matches_reference_sql(spark, request, which, job, sql, key):
+def test_matches_restating_sql(spark, request, which, job, sql, key):
     root = request.getfixturevalue(which)
     assert_frames_match(spark_pdf(job(spark, root)), run_sql(root, sql), key,
                         rtol=1e-8, atol=1e-10)

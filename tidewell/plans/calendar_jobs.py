@@ -98,7 +98,7 @@ def business_day_range_job(spark: SparkSession, root: str) -> DataFrame:
     return forecast_horizon(last, ["series_id"])
 
 
-# Reference SQL (DuckDB).
+# Restating SQL (DuckDB).
 
 _BASE = 'WITH base AS (SELECT DISTINCT series_id, "Dates", received_at FROM train_days)'
 _K = 'series_id, "Dates", received_at'

@@ -63,7 +63,7 @@ def seasonal_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     return S.seasonal_forecast(target_series(spark, root), FEED)
 
 
-# Reference SQL (DuckDB).
+# Restating SQL (DuckDB).
 
 _T = f"WITH {TARGET_FEED}"
 _K = 'series_id, "Dates", received_at'

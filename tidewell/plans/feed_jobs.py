@@ -119,7 +119,7 @@ def load_feature_dictionary_job(spark: SparkSession, root: str) -> DataFrame:
     return FD.clean_dictionary(read_table(spark, root, DICTIONARY))
 
 
-# Reference SQL (DuckDB).
+# Restating SQL (DuckDB).
 
 _ARR = "[" + ", ".join(INDICATORS) + "]"
 _FIN_ARR = "[" + ", ".join(f"CASE WHEN isfinite({c}) THEN {c} END" for c in INDICATORS) + "]"

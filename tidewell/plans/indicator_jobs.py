@@ -149,7 +149,7 @@ def latest_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
                        "zscore_21d")
 
 
-# Reference SQL (DuckDB) restating each job over the raw table, used by the tests.
+# Restating SQL (DuckDB) restating each job over the raw table, used by the tests.
 
 _L = f"WITH {LONG_FEED}"
 _K = 'series_id, "Dates", received_at, feature'

@@ -176,7 +176,7 @@ def study_store_job(spark: SparkSession, root: str) -> DataFrame:
     return T.load_or_search(spark, path, lambda: T.best_family_params(trials))
 
 
-# Reference SQL (DuckDB).
+# Restating SQL (DuckDB).
 
 _NUM = [*INDICATORS, "ToPredict"]
 _TRAIN_ROWS = """base AS (SELECT DISTINCT * FROM train_days),

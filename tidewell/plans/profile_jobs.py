@@ -77,7 +77,7 @@ def pruned_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
     return train, test
 
 
-# Reference SQL (DuckDB).
+# Restating SQL (DuckDB).
 
 _NUM = [*INDICATORS, "ToPredict"]
 _NAMES = ", ".join(f"'{c}'" for c in _NUM)

@@ -1,6 +1,6 @@
-"""Shared fragments of the reference SQL (DuckDB dialect) that the test suite runs next to the jobs.
+"""Shared fragments of the restating SQL (DuckDB dialect) that the test suite runs next to the jobs.
 
-The reference SQL restates each job's result declaratively over the raw tables; the tests compare
+The restating SQL restates each job's result declaratively over the raw tables; the tests compare
 the two. Columns are the 133 indicators ``Features_0`` .. ``Features_132``.
 """
 
