@@ -1,0 +1 @@
+"""Column expressions: numeric guards and calendar functions."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: cleaning, reshaping, indicators, statistics, learning."""
