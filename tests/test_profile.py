@@ -61,3 +61,18 @@ def test_exact_quantiles_bracket_path_on_large_groups(spark):
         s = np.sort(pdf.loc[pdf.g == r["g"], "v"].to_numpy())
         for j, p in enumerate([0.25, 0.5, 0.75]):
             assert np.isclose(r[f"q{j}"], np.quantile(s, p)), (r["g"], p)
+
+
+@pytest.mark.parametrize("limit", [50_000, 500, 3])
+def test_exact_quantiles_with_heavy_ties_and_narrowing(spark, limit):
+    # Made-up column: a third exact zeros (ties at a quartile), the rest spread out.
+    df = spark.range(0, 90_000).selectExpr(
+        "id % 3 AS g",
+        "CASE WHEN id % 3 = 0 THEN 0.0 ELSE cast((id * 7919) % 90001 AS double) - 30000 END AS v")
+    got = exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75, 0.0, 1.0], limit=limit) \
+        .orderBy("g").collect()
+    pdf = df.toPandas()
+    for r in got:
+        s = np.sort(pdf.loc[pdf.g == r["g"], "v"].to_numpy())
+        for j, p in enumerate([0.25, 0.5, 0.75, 0.0, 1.0]):
+            assert np.isclose(r[f"q{j}"], np.quantile(s, p)), (r["g"], p)
