@@ -5,7 +5,8 @@
   rows late in business date are never late in arrival time and are all kept.
 * :func:`start_latest_revision` keeps, per (series_id, Dates), the delivery with the greatest
   arrival time. Each micro-batch is merged into a versioned keyed table; the version is named by
-  the batch id, so a batch replayed after a failure rewrites the same version.
+  the batch id, so a batch replayed after a failure writes the same version again (as a new,
+  equal attempt) and nothing is deleted.
 * :func:`start_rolling_features` does the same merge and then recomputes lag and rolling features
   of the series the batch touched, so a late or revised day updates every later day.
 
@@ -14,7 +15,7 @@ All three checkpoint to a folder below the cluster's shared folder and resume fr
 
 from __future__ import annotations
 
-import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,15 +55,17 @@ def start_ingest_dedup(spark: SparkSession, source_dir: str, schema: StructType,
 class VersionedTable:
     """A keyed table stored as one folder per version; the newest committed version is current.
 
-    Writing a version never touches older ones, so a reader or a failed writer never sees a
-    half-written table, and rewriting a version with the same inputs is idempotent.
+    Each write goes to a new attempt folder ``v{version}-{id}`` and nothing is ever deleted, so
+    a reader or a failed writer never sees a half-written table. A batch replayed after a
+    failure writes another attempt of the same version from the same inputs; any committed
+    attempt of a version is equal to the others.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions(self) -> list[int]:
+    def _versions(self) -> list[tuple[int, str]]:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         path = jvm.org.apache.hadoop.fs.Path(self.root)
@@ -72,17 +75,18 @@ class VersionedTable:
         out = []
         for st in fs.listStatus(path):
             name = st.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit() \
+            num = name[1:].split("-", 1)[0]
+            if name.startswith("v") and num.isdigit() \
                     and table_exists(self.spark, f"{self.root}/{name}"):
-                out.append(int(name[1:]))
+                out.append((int(num), name))
         return sorted(out)
 
     def current(self, before: int | None = None) -> DataFrame | None:
-        vs = [v for v in self._versions() if before is None or v < before]
-        return self.spark.read.parquet(f"{self.root}/v{vs[-1]:010d}") if vs else None
+        vs = [name for v, name in self._versions() if before is None or v < before]
+        return self.spark.read.parquet(f"{self.root}/{vs[-1]}") if vs else None
 
     def write(self, version: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/v{version:010d}")
+        df.write.mode("error").parquet(f"{self.root}/v{version:010d}-{uuid.uuid4().hex[:8]}")
 
 
 def _merge_batch(table: VersionedTable, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -137,6 +141,3 @@ def start_rolling_features(spark: SparkSession, source_dir: str, schema: StructT
     return (s.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True).start())
 
-
-def landing_files(path: str) -> list[str]:
-    return sorted(f for f in os.listdir(path) if f.endswith(".parquet"))
