@@ -27,7 +27,11 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: A shard is closed once it holds so many ids; a document stays whole.
 SHARD_TOKENS = 1 << 20
 #: Distinct words whose ids a Python worker remembers.
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 1_000_000
+#: A control character that no ordinary word has.
+_MARK = "\x01"
+#: Signs after a letter or digit begin a word of their own; an apostrophe may belong to the letters.
+_BEFORE_SIGNS = r"([\p{L}\p{N}])([!-&(-/:-@\[-`{-~])"
 
 _SHARD = "part int, shard int, doc_ids array<long>, sizes array<long>, zeros array<long>, planes array<binary>"
 
@@ -124,33 +128,49 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
-        apart = self._plain(["\tAb \nb\rc\x0b\x0cD  "])[0] == sum(self._plain(["ab", "b", "c", "d"]), [])
-        self.known: dict[str, np.ndarray] | None = {} if apart else None
+        whole, *parts = self._plain(["\tAb, \nb's.\rc\x0b3)\x0cD  ", "ab", ",", "b's", ".", "c", "3", ")", "d"])
+        self.mark = self._plain([_MARK])[0]
+        self.apart = whole == sum(parts, []) and len(self.mark) == 1
+        self._forget()
+
+    def _forget(self) -> None:
+        self.code: dict[str, int] = {}
+        self.size, self.table = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _plain(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, many in one text with a mark after each."""
+        odd = [w for w in words if _MARK in w]
+        plain = [w for w in words if _MARK not in w] if odd else words
+        lines = [f" {_MARK} ".join([*plain[k:k + 1000], ""]) for k in range(0, len(plain), 1000)]
+        ids = np.array([i for some in self._plain(lines) for i in some], np.uint32)
+        marks = np.flatnonzero(ids == self.mark[0])
+        sizes = np.diff(marks, prepend=-1) - 1
+        rest = self._plain(odd)
+        self.table = np.concatenate([self.table, np.delete(ids, marks), *(np.array(i, np.uint32) for i in rest)])
+        self.size = np.concatenate([self.size, sizes, [len(i) for i in rest]]).astype(np.int64)
+        self.code.update(zip([*plain, *odd], range(len(self.code), len(self.size))))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has; a null text has none."""
         texts = texts.fill_null("")
-        if self.known is None:
+        if not self.apart:
             ids = self._plain(texts.to_pylist())
             return np.array([i for some in ids for i in some], np.uint32), np.array([len(i) for i in ids], np.int64)
-        words = pc.split_pattern_regex(pc.ascii_lower(texts), r"[ \t\n\r\f\v]+")
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.ascii_lower(texts), _BEFORE_SIGNS, r"\1 \2"))
         per_text = pc.list_value_length(words).to_numpy()
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.known) > _KNOWN_WORDS:
-            self.known.clear()
-        new = [w for w in distinct if w not in self.known]
-        self.known.update(zip(new, (np.array(i, np.uint16 if self.bits <= 16 else np.uint32) for i in self._plain(new))))
-        pieces = [self.known[w] for w in distinct]
-        size = np.array([len(p) for p in pieces], np.int64)
-        table = np.concatenate(pieces).astype(np.uint32)
-        word = coded.indices.to_numpy()
-        count, start = size[word], (np.cumsum(size) - size)[word]
+        if len(self.code) > _KNOWN_WORDS:
+            self._forget()
+        if new := [w for w in distinct if w not in self.code]:
+            self._learn(new)
+        word = np.fromiter(map(self.code.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        count, start = self.size[word], (np.cumsum(self.size) - self.size)[word]
         ends = np.cumsum(count)
-        ids = table[np.arange(ends[-1]) + np.repeat(start - (ends - count), count)]
+        ids = self.table[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - (ends - count), count)]
         total = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(per_text)])]
         return ids, np.diff(total)
 
@@ -183,7 +203,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, order: list[Column
                 ("part", pa.int32()), ("shard", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
                 ("sizes", pa.list_(pa.int64())), ("zeros", pa.list_(pa.int64())), ("planes", pa.list_(pa.binary()))]))
 
-        for batch in slices(batches, "text", 1 << 20):
+        for batch in slices(batches, "text", 4 << 20):
             ids, sizes = encoder.encode(batch.column("text"))
             held.append((batch.column("doc_id").to_pylist(), sizes + 1, _with_end(ids, sizes)))
             full += len(ids) + len(sizes)
