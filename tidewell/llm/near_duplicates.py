@@ -201,18 +201,24 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
                      F.col("pivot.rank").alias("rank")))
     index = staged(index, "shingle-index")
 
-    fits = f"100 * least(n, pivot_n) >= {percent} * greatest(n, pivot_n)"
-    pairs = index.where(f"node <> pivot AND {fits}").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
+    fits = f"node <> pivot AND 100 * least(n, pivot_n) >= {percent} * greatest(n, pivot_n)"
     heads = index.where("parts > 1").select("key", F.col("pivot").alias("node"), F.col("pivot_n").alias("n"), "rank").distinct()
     heads = heads.withColumn("pivot", F.min(F.struct("rank", "node", "n")).over(Window.partitionBy("key")))
-    heads = heads.select("node", "n", F.col("pivot.node").alias("pivot"), F.col("pivot.n").alias("pivot_n"))
-    pairs = pairs.union(heads.where(f"node <> pivot AND {fits}").select("pivot", "node"))
-    pairs = staged(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    heads = heads.select("node", "n", F.col("pivot.node").alias("pivot"), F.col("pivot.n").alias("pivot_n"), F.col("pivot.rank").alias("rank"))
+    pairs = index.select(heads.columns).union(heads).where(fits).select("node", "pivot", "rank")
+    pairs = staged(pairs.distinct(), "pairs")
 
     shown = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     wanted = index.select("node").distinct().join(shown, "node")
     bodies = staged(_packed(docs).join(wanted, "doc_id").select("node", "body").dropDuplicates(["node"]), "bodies")
-    links = staged(_similar(pairs, bodies, percent), "similar")
+    # The most central pivot of a node settles nearly all of a large group with one comparison each.
+    best = pairs.groupBy("node").agg(F.min(F.struct("rank", "pivot")).alias("best")).select("node", "best.pivot")
+    links = staged(_similar(best.select(F.col("pivot").alias("a"), F.col("node").alias("b")), bodies, percent), "similar")
+    labels = staged(connected_components(links), "labels")
+    open_pairs = (pairs.join(labels, "node", "left").join(labels.toDF("pivot", "pivot_label"), "pivot", "left")
+                  .where("coalesce(label, node) <> coalesce(pivot_label, pivot)").select("pivot", "node")
+                  .join(best, ["pivot", "node"], "left_anti"))
+    links = links.union(staged(_similar(open_pairs.toDF("a", "b"), bodies, percent), "similar"))
     labels = staged(connected_components(links), "labels")
 
     rest = (index.select("key", "node", "n").distinct().join(labels, "node", "left")
@@ -221,7 +227,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     rest = staged(rest.join(mixed, "key"), "unsettled")
     left, right = rest.toDF("key", "a", "n", "la"), rest.toDF("key", "b", "m", "lb")
     more = (left.join(right, "key").where(f"a < b AND la <> lb AND 100 * least(n, m) >= {percent} * greatest(n, m)")
-            .select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
+            .select("a", "b").distinct())
     found = staged(_similar(more, bodies, percent), "similar")
     labels = staged(connected_components(links.union(found)), "labels")
 
