@@ -145,7 +145,7 @@ def article_paths(wrapper: dict, pages: int) -> dict:
 
     def walk(group: dict, path: tuple[str, ...]) -> int:
         own = group["size"] if group["text"] is None or pages < 3 else 0
-        if group["text"] and pages >= 3 and not group["optional"]:
+        if group["text"] and pages >= 3 and not group["optional"] and group["tag"].split(" ")[0] not in INLINE:
             fixed.append(["\t".join(path), group["text"]])
         for inner in group["inner"]:
             if not _is_furniture(inner["tag"]):
