@@ -111,7 +111,9 @@ def pacf(df: DataFrame, spec: SeriesSpec, y: str = "y", max_lag: int = 6,
     vals = df.where(F.col(y).isNotNull())
     w = spec.window()
     dev = F.col(y) - F.avg(y).over(spec.whole())
-    staged = vals.select(*spec.partition, *spec.order, dev.alias("_d"))
+    # The deviations of a constant series are rounding errors at most.
+    flat = F.min(y).over(spec.whole()) == F.max(y).over(spec.whole())
+    staged = vals.select(*spec.partition, *spec.order, F.when(flat, 0.0).otherwise(dev).alias("_d"))
     staged = staged.select("*", *[F.lag("_d", k).over(w).alias(f"_d{k}")
                                   for k in range(1, max_lag + 1)])
     gam = staged.groupBy(*spec.partition).agg(

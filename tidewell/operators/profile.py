@@ -291,7 +291,9 @@ def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     vb = n * F.col("q_b") - F.col("s_b") * F.col("s_b")
     flat = (F.col("lo") == F.col("hi")) | (F.col("lo_b") == F.col("hi_b"))
     ok = (F.col("n") >= 2) & ~flat & (va > 0) & (vb > 0)
-    r = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(va * vb))))
+    r = cov / F.sqrt(va * vb)
+    # Columns that are equal but for scale differ from 1 by rounding only.
+    r = F.when(ok, F.when(F.abs(r) > 1 - 1e-12, F.signum(r)).otherwise(r))
     return j.select("col_a", "col_b", r.alias("corr"), F.abs(r).alias("corr_abs"),
                     F.round(r, 2).alias("corr_2dp"))
 

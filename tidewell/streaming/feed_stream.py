@@ -1,8 +1,7 @@
 """Structured Streaming over a landing folder of feed files, in arrival order.
 
-* :func:`start_ingest_dedup` appends every distinct delivery to a Parquet table. Copies share
-  their arrival time, so deduplication only needs state within a watermark on ``received_at``;
-  rows late in business date are never late in arrival time and are all kept.
+* :func:`start_ingest_dedup` appends every distinct delivery to a Parquet table, however
+  late its file lands. The keys of all rows stay in the stream's state.
 * :func:`start_latest_revision` keeps, per (series_id, Dates), the delivery with the greatest
   arrival time. Each micro-batch is merged into a versioned keyed table; the version is named by
   the batch id, so a batch replayed after a failure writes the same version again (as a new,
@@ -41,13 +40,15 @@ def feed_stream(spark: SparkSession, source_dir: str, schema: StructType,
 
 
 def start_ingest_dedup(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str,
-                       checkpoint_dir: str, spec: SeriesSpec, delay: str = "1 day",
+                       checkpoint_dir: str, spec: SeriesSpec,
                        files_per_batch: int = 1) -> StreamingQuery:
-    """Append distinct deliveries to ``out_dir`` until the landing folder is drained."""
+    """Append distinct deliveries to ``out_dir`` until the landing folder is drained.
+
+    Row keys stay in the stream's state for good, so a delivery counts however late it arrives.
+    """
     s = feed_stream(spark, source_dir, schema, files_per_batch)
-    s = s.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-    d = s.withWatermark("_arrival", delay).dropDuplicatesWithinWatermark(spec.row_key)
-    return (d.drop("_arrival").writeStream.format("parquet").option("path", out_dir)
+    d = s.dropDuplicates(spec.row_key)
+    return (d.writeStream.format("parquet").option("path", out_dir)
             .option("checkpointLocation", checkpoint_dir).outputMode("append")
             .trigger(availableNow=True).start())
 
