@@ -39,6 +39,12 @@ def _rows(spark: SparkSession, root: str) -> DataFrame:
     return wide_feed(spark, root, TRAIN, [])
 
 
+def _rows_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """The same rows, partitioned by series and year for counters that restart every year."""
+    df = read_table(spark, root, TRAIN).select(*KEY).repartition(*FEED.keys, F.year("Dates"))
+    return df.withColumn("row_year", F.year("Dates")).dropDuplicates([*KEY, "row_year"]).drop("row_year")
+
+
 def _named(df: DataFrame, cols: dict) -> DataFrame:
     return df.select(*KEY, *[c.alias(n) for n, c in cols.items()])
 
@@ -60,7 +66,7 @@ def calendar_fourier_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cyclical_encode_job(spark: SparkSession, root: str) -> DataFrame:
-    df = _rows(spark, root).select("*", trading_day_of_year(FEED).alias("fin_day_of_year"))
+    df = _rows_by_year(spark, root).select("*", trading_day_of_year(FEED).alias("fin_day_of_year"))
     parts = calendar_parts("Dates")
     cols = {}
     for name, period in CYCLE_PERIODS.items():
@@ -70,25 +76,25 @@ def cyclical_encode_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trading_day_of_year_job(spark: SparkSession, root: str) -> DataFrame:
-    df = _rows(spark, root).select("*", trading_day_of_year(FEED).alias("t"))
+    df = _rows_by_year(spark, root).select("*", trading_day_of_year(FEED).alias("t"))
     return df.select(*KEY, F.col("t").alias("fin_day_of_year"),
                      F.col("t").alias("trading_day_of_year"),
                      (F.col("t") / F.lit(260.0)).alias("trading_year_percentile"))
 
 
 def trading_day_of_month_job(spark: SparkSession, root: str) -> DataFrame:
-    df = _rows(spark, root).select("*", trading_day_of_month(FEED).alias("t"))
+    df = _rows_by_year(spark, root).select("*", trading_day_of_month(FEED).alias("t"))
     return df.select(*KEY, F.col("t").alias("trading_day_of_month"),
                      F.when(F.col("t") <= 5, 1).otherwise(0).alias("is_first_week"),
                      F.when(F.col("t") >= 16, 1).otherwise(0).alias("is_last_week"))
 
 
 def time_features_job(spark: SparkSession, root: str) -> DataFrame:
-    return add_time_features(_rows(spark, root), FEED).select(*KEY, *TIME_FEATURES)
+    return add_time_features(_rows_by_year(spark, root), FEED).select(*KEY, *TIME_FEATURES)
 
 
 def trading_calendar_features_job(spark: SparkSession, root: str) -> DataFrame:
-    df = add_trading_calendar_features(_rows(spark, root), FEED)
+    df = add_trading_calendar_features(_rows_by_year(spark, root), FEED)
     return df.select(*KEY, *TRADING_CALENDAR_FEATURES)
 
 

@@ -20,16 +20,17 @@ def indicator_names(df: DataFrame) -> list[str]:
 
 
 def wide_feed(spark: SparkSession, root: str, name: str = TRAIN,
-              columns: list[str] | None = None) -> DataFrame:
-    """A feed table minus repeated deliveries, hash-partitioned by series.
+              columns: list[str] | None = None, by_series: bool = False) -> DataFrame:
+    """A feed table minus repeated deliveries.
 
-    Per-series windows and the deduplication share this one shuffle. A series is bounded by the
-    business-day calendar, so no single partition group grows with the number of series.
+    Copies meet by their whole row key, which spreads the longest series over all tasks. With
+    ``by_series`` the table is partitioned by series instead, so that the deduplication and later
+    per-series windows share one shuffle.
     """
     df = read_table(spark, root, name)
     if columns is not None:
         df = df.select(*dict.fromkeys([*FEED.row_key, *columns]))
-    return drop_copies(df.repartition(*FEED.keys), FEED)
+    return drop_copies(df.repartition(*FEED.keys) if by_series else df, FEED)
 
 
 def long_feed(spark: SparkSession, root: str, name: str = TRAIN) -> DataFrame:
@@ -38,15 +39,16 @@ def long_feed(spark: SparkSession, root: str, name: str = TRAIN) -> DataFrame:
     return long_series(df, FEED, indicator_names(df))
 
 
-def training_rows(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+def training_rows(spark: SparkSession, root: str, columns: list[str] | None = None,
+                  by_series: bool = False) -> DataFrame:
     """train_days minus copies and minus rows whose target is NULL, NaN or infinite."""
-    df = wide_feed(spark, root, TRAIN, None if columns is None else [*columns, "ToPredict"])
+    df = wide_feed(spark, root, TRAIN, None if columns is None else [*columns, "ToPredict"], by_series)
     return df.where(finite("ToPredict").isNotNull())
 
 
 def target_series(spark: SparkSession, root: str) -> DataFrame:
     """(series_id, Dates, received_at, y) with y the finite target or NULL, copies dropped."""
-    df = wide_feed(spark, root, TRAIN, ["ToPredict"])
+    df = wide_feed(spark, root, TRAIN, ["ToPredict"], by_series=True)
     return df.select(*FEED.row_key, finite("ToPredict").alias("y"))
 
 
