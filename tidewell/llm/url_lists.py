@@ -57,9 +57,12 @@ def blocked_captures(captures: DataFrame, events: DataFrame) -> DataFrame:
     visits = visits.select("url", "fetched_at", "address", F.split("address.host", r"\.").alias("labels"),
                            F.split(F.regexp_extract("address.rest", r"^[^?]*", 0), "/").alias("steps"))
     looked_up = visits.select("url", "fetched_at", F.explode(lookup_keys()).alias("entry"))
-    active = (looked_up.join(intervals, "entry")
-              .where("exists(times, t -> t.since <= fetched_at AND (t.until IS NULL OR fetched_at < t.until))")
-              .groupBy("url", "fetched_at").agg(F.count("*").alias("n"), F.max(F.struct(F.length("entry"), "entry")).alias("top")))
+    # Judged inside the aggregate: as a filter, Spark moves this into the join condition, and a broadcast
+    # join then fails to bind a lambda that reads both sides.
+    holds = F.expr("exists(times, t -> t.since <= fetched_at AND (t.until IS NULL OR fetched_at < t.until))")
+    active = (looked_up.join(intervals, "entry").groupBy("url", "fetched_at")
+              .agg(F.count_if(holds).alias("n"), F.max(F.when(holds, F.struct(F.length("entry"), "entry"))).alias("top"))
+              .where("n > 0"))
     active = staged(active.select(F.col("url").alias("u"), F.col("fetched_at").alias("t"), "n", F.col("top.entry").alias("entry")), "listed")
     return captures.join(active, (F.col("url") == F.col("u")) & (F.col("fetched_at") == F.col("t")), "left").select(
         "page_id", "url", "fetched_at", F.col("n").isNotNull().alias("blocked"),
