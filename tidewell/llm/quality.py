@@ -2,7 +2,9 @@
 
 Every text is measured once. Fixed base rules reject what is too short or repeats itself. For the
 rest, mergeable quantile sketches of each measure are built per language and source; a cutoff lies
-far outside the group's own spread, so it follows what is usual there. Groups too small to show
+far outside the group's own spread, so it follows what is usual there. The spread is taken below the
+median, where bad texts cannot widen it, and no source is allowed more than both its language and the
+corpus allow, so a source of mostly bad texts does not set its own standard. Groups too small to show
 their spread take the merged sketches of their language, then of the whole corpus.
 """
 
@@ -103,8 +105,9 @@ RATES = {
 def judge(stats: DataFrame, spread: float = 6.0, min_rows: int = 100) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to measured documents.
 
-    A document is rejected when a rate exceeds median + ``spread`` * (90th percentile - median) of
-    its language and source, where the distance is at least the measure's own smallest one.
+    A document is rejected when a rate exceeds median + ``spread`` * (median - 10th percentile) of
+    its language and source, where the distance is at least the measure's own smallest one, or when it
+    exceeds the same cutoffs of both the language and the corpus.
     ``stats`` is read several times, so hand in a stored table. Missing languages and sources form
     groups of their own.
     """
@@ -120,8 +123,8 @@ def judge(stats: DataFrame, spread: float = 6.0, min_rows: int = 100) -> DataFra
     def cutoffs(sketches: DataFrame, prefix: str) -> list:
         cut = []
         for name, (_, least) in RATES.items():
-            q = F.kll_sketch_get_quantile_double(name, F.array(F.lit(0.5), F.lit(0.9)))
-            cut.append((q[0] + F.greatest(F.lit(spread) * (q[1] - q[0]), F.lit(least))).alias(prefix + name))
+            q = F.kll_sketch_get_quantile_double(name, F.array(F.lit(0.1), F.lit(0.5)))
+            cut.append((q[1] + F.greatest(F.lit(spread) * (q[1] - q[0]), F.lit(least))).alias(prefix + name))
         return [F.kll_sketch_get_n_double("word_length").alias(prefix + "n"), *cut]
 
     by_group = group.select("lang", "source", *cutoffs(group, "g_"))
@@ -131,8 +134,8 @@ def judge(stats: DataFrame, spread: float = 6.0, min_rows: int = 100) -> DataFra
     overall = overall.select(*cutoffs(overall, "a_"))
     limits = by_group.join(by_lang, F.col("lang").eqNullSafe(F.col("l_lang"))).join(F.broadcast(overall))
     limits = limits.select(F.col("lang").alias("l"), F.col("source").alias("s"), *(
-        F.expr(f"CASE WHEN g_n >= {min_rows} THEN g_{name} WHEN l_n >= {min_rows} THEN l_{name} ELSE a_{name} END")
-        .alias("max_" + name) for name in RATES))
+        F.expr(f"CASE WHEN g_n >= {min_rows} THEN least(g_{name}, greatest(l_{name}, a_{name})) WHEN l_n >= {min_rows} THEN l_{name} "
+               f"ELSE a_{name} END").alias("max_" + name) for name in RATES))
     judged = stats.join(staged(limits, "quality-cutoffs"),
                         F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left")
     within = " AND ".join(f"{name} <= max_{name}" for name in RATES)
