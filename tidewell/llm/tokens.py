@@ -8,6 +8,7 @@ before each 64-bit word, single ids are read, counted and found without unpackin
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate
@@ -120,7 +121,10 @@ class WaveletMatrix:
 
 
 class Encoder:
-    """Ids of whole texts. A tokenizer that drops white space and letter case sees each word once."""
+    """Ids of whole texts. A tokenizer that drops white space and letter case sees each word once.
+
+    Texts with the string of an added token, such as an end marker, are always encoded whole.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -131,6 +135,7 @@ class Encoder:
         whole, *parts = self._plain(["\tAb, \nb's.\rc\x0b3)\x0cD  ", "ab", ",", "b's", ".", "c", "3", ")", "d"])
         self.mark = self._plain([_MARK])[0]
         self.apart = whole == sum(parts, []) and len(self.mark) == 1
+        self.added = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
         self._forget()
 
     def _forget(self) -> None:
@@ -157,8 +162,23 @@ class Encoder:
         """The ids of all texts in a row, and how many each has; a null text has none."""
         texts = texts.fill_null("")
         if not self.apart:
-            ids = self._plain(texts.to_pylist())
-            return np.array([i for some in ids for i in some], np.uint32), np.array([len(i) for i in ids], np.int64)
+            return self._whole(texts)
+        if self.added:
+            marked = pc.match_substring_regex(texts, self.added, ignore_case=True)
+            if pc.any(marked).as_py():
+                ids, sizes = self._by_word(pc.if_else(marked, "", texts))
+                more, counts = self._whole(texts.filter(marked))
+                at = np.flatnonzero(marked.to_numpy(zero_copy_only=False))
+                ids = np.insert(ids, np.repeat(np.cumsum(sizes)[at], counts), more)
+                sizes[at] = counts
+                return ids, sizes
+        return self._by_word(texts)
+
+    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = self._plain(texts.to_pylist())
+        return np.array([i for some in ids for i in some], np.uint32), np.array([len(i) for i in ids], np.int64)
+
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.ascii_lower(texts), _BEFORE_SIGNS, r"\1 \2"))
         per_text = pc.list_value_length(words).to_numpy()
         coded = words.flatten().dictionary_encode()
