@@ -7,11 +7,13 @@ group, and a text that differs becomes an open slot. Wrappers merge like pages,
 its own pages and one small wrapper per host and task is shuffled.
 
 The wrapper then says which parts hold the article: by the names of its tags where they tell, else
-by where open slots gather most text. Text that never changes outside the article is furniture.
+by where open slots gather most text. Text that never changes outside the article is furniture, unless
+a page has no other.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -89,11 +91,15 @@ def read_page(page: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
         path.append(label)
 
 
+def _digest(text: str) -> str:
+    return hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).hexdigest()
+
+
 def first_wrapper(texts: list[tuple[tuple[str, ...], str, bool]]) -> dict:
     """The wrapper of one page: nested groups, where neighbours with one label are one repeated group.
 
-    A group has ``tag``, ``inner`` (groups in order), ``text`` (the one text seen, or None for an open
-    slot), ``size`` (characters seen), and ``optional`` and ``repeated``.
+    A group has ``tag``, ``inner`` (groups in order), ``text`` (digest of the one text seen, or None
+    for an open slot), ``size`` (characters seen), and ``optional`` and ``repeated``.
     """
     root = {"tag": "", "inner": [], "text": "", "size": 0, "optional": False, "repeated": False}
     for path, text, fresh in texts:
@@ -110,7 +116,7 @@ def first_wrapper(texts: list[tuple[tuple[str, ...], str, bool]]) -> dict:
                 inner.append({"tag": label, "inner": [], "text": "", "size": 0, "optional": False, "repeated": False})
             group = inner[-1]
         group["size"] += len(text)
-        group["text"] = text[:200] if not group["text"] else None
+        group["text"] = _digest(text) if group["text"] == "" else None
     return root
 
 
@@ -162,6 +168,8 @@ def article_paths(wrapper: dict, pages: int) -> dict:
     if named:
         best = min(named)[0]
         return {"roots": sorted({p for kind, _, p in named if kind == best}), "fixed": []}
+    if not total:  # nothing changes from page to page, so nothing tells furniture from article
+        return {"roots": [""], "fixed": []}
     # Without a telling name: the deepest group that holds nearly all open text.
     root = max((p for p, size in open_text.items() if size >= 0.9 * total), key=lambda p: p.count("\t") + bool(p), default="")
     return {"roots": [root], "fixed": fixed}
@@ -171,8 +179,9 @@ def article_text(texts: list[tuple[tuple[str, ...], str, bool]], rules: dict) ->
     """The article of one page, one line per block."""
     roots = tuple(r + "\t" if r else "" for r in rules["roots"])
     fixed = {tuple(x) for x in rules["fixed"]}
+    places = {place for place, _ in fixed}
 
-    def collect(below: tuple[str, ...]) -> str:
+    def collect(below: tuple[str, ...], every: bool = False) -> str:
         blocks, fresh, known = [], True, {}
         for path, text, new in texts:
             fresh = fresh or new
@@ -180,7 +189,7 @@ def article_text(texts: list[tuple[tuple[str, ...], str, bool]], rules: dict) ->
                 place = re.sub(r"\d+", "#", "\t".join(path))
                 known[path] = place, (place + "\t").startswith(below) and not any(map(_is_furniture, path))
             place, inside = known[path]
-            if not inside or (fixed and (place, " ".join(text.split())[:200]) in fixed):
+            if not inside or (not every and place in places and (place, _digest(" ".join(text.split()))) in fixed):
                 continue
             if fresh or not blocks:
                 blocks.append([])
@@ -189,7 +198,7 @@ def article_text(texts: list[tuple[tuple[str, ...], str, bool]], rules: dict) ->
         lines = (" ".join("".join(b).split()) for b in blocks)
         return "\n".join(line for line in lines if line)
 
-    return collect(roots) or collect(("",))
+    return collect(roots) or collect(("",)) or collect(("",), every=True)
 
 
 def _host() -> Column:
