@@ -2,11 +2,15 @@
 
 Each record is hashed where it lies. Records of one offset range of a file are hashed together,
 ranges of these again, and so on up to one root per file. Two replicas are compared from the roots
-down, and only below nodes that differ, so an intact file costs one comparison.
+down, and only below nodes that differ, so an intact file costs one comparison. Below them records are
+matched by digest and order, so what a lost or longer record has merely moved is not reported.
 """
 
 from __future__ import annotations
 
+from difflib import SequenceMatcher
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,10 +67,30 @@ def merkle_tree(leaves: DataFrame) -> DataFrame:
             return nodes
 
 
+def _differences(records: pd.DataFrame) -> pd.DataFrame:
+    """Changed, missing and extra records of one file, from those (node, digest, ours) of both replicas."""
+    records = records.sort_values("node", kind="stable")
+    (a, x), (b, y) = ((part["node"].tolist(), part["digest"].map(bytes).tolist())
+                      for part in (records[records["ours"]], records[~records["ours"]]))
+    found = []
+    for kind, i, j, k, l in SequenceMatcher(None, x, y, autojunk=False).get_opcodes():
+        if kind == "equal":
+            continue
+        both = min(j - i, l - k)
+        # Changed records are paired from the side on which they kept their length.
+        if j < len(a) and l < len(b) and both and a[j] - a[j - 1] == b[l] - b[l - 1]:
+            changed, missing, extra = a[j - both:j], a[i:j - both], b[k:l - both]
+        else:
+            changed, missing, extra = a[i:i + both], a[i + both:j], b[k + both:l]
+        found += [(at, what) for some, what in ((changed, "changed"), (missing, "missing"), (extra, "extra")) for at in some]
+    return pd.DataFrame({"file": records["file"].iloc[0], "offset": [at for at, _ in found], "problem": [what for _, what in found]})
+
+
 def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
     """Where two trees differ, as (file, offset, problem).
 
-    ``problem`` is ``changed``, ``missing`` (in the replica) or ``extra``. Where one tree is lower, as
+    ``problem`` is ``changed``, ``missing`` (in the replica) or ``extra``; the offset of an extra record
+    is that in the replica. Intact records that lie elsewhere in the file are no difference. Where one tree is lower, as
     its files are shorter, the walk starts at its top.
     """
     start = min(tree.agg(F.max("level")).first()[0] or 0 for tree in (primary, replica))
@@ -78,8 +102,9 @@ def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
             width = RANGE_BYTES if level == 0 else FANOUT
             a, b = (t.withColumn("up", F.expr(f"node div {width}")).join(suspects, ["file", "up"], "left_semi").drop("up")
                     for t in (a, b))
-        differ = a.join(b, ["file", "node"], "full").where("NOT ours <=> theirs")
         if level:
+            differ = a.join(b, ["file", "node"], "full").where("NOT ours <=> theirs")
             suspects = staged(differ.select("file", F.col("node").alias("up")), "suspects")
-    return differ.select("file", F.col("node").alias("offset"), F.expr(
-        "CASE WHEN theirs IS NULL THEN 'missing' WHEN ours IS NULL THEN 'extra' ELSE 'changed' END").alias("problem"))
+    both = a.select("file", "node", F.col("ours").alias("digest"), F.lit(True).alias("ours")).union(
+        b.select("file", "node", "theirs", F.lit(False)))
+    return both.groupBy("file").applyInPandas(_differences, "file string, offset long, problem string")
