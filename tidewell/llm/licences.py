@@ -1,15 +1,19 @@
-"""Licence notices in documents, found by conditional compression.
+"""Licence notices in documents, confirmed by wording and told apart by conditional compression.
 
-A candidate block is compressed once alone and once with each known notice as a raw zstandard
-dictionary. The notices that save most are compared with the block word by word, and the exact
-differences decide which notice it is, if any.
+Texts are compared as words, so line ends, comment signs and hard wraps do not matter. Around every cue,
+each notice whose words are there is laid over the text, and the exact differences decide whether it is
+quoted. Where several fit one place equally well, the one that saves most as a raw zstandard dictionary
+for the quote is taken.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewell.llm.common import slices
 from tidewell.sources.tables import read_table
 
+
 #: Short notices by SPDX identifier. A licence may have several.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -37,46 +42,112 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
 ]
-#: What a sentence must hold to be a candidate.
+#: What every notice holds; its words may stand on different lines.
 CUE = r"(?i)licen[cs]e|permission is hereby granted|public domain"
 _CUE = re.compile(CUE)
-_SENTENCE = re.compile(r"[^\n]+?(?:[.!?](?=\s+[^\W\d_a-z])|(?=\n)|$)")
-_WORD = re.compile(r"\w+(?:[.-]\w+)*")
-#: Notices whose wording is compared, and the share of their words that may differ.
-RANKED = 4
+_WORD = re.compile(r"[^\W_]+(?:[.-]\w+)*")
+#: Words that name a licence, without which a notice is not quoted.
+_NAMING = {"mit", "apache", "mozilla", "lesser", "affero", "bsd-style", "cc0", "by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd"}
+#: The share of a notice's words that may differ.
 MAX_DIFFERENT = 0.2
 
 
+class Quote(NamedTuple):
+    """A notice found in a text: its words are ``first`` to ``end``, and ``score`` counts equal less differing ones."""
+
+    score: int
+    saving: float
+    licence: str
+    first: int
+    end: int
+    differences: list[str]
+
+
 class Matcher:
-    """Finds the notice that a block quotes."""
+    """Finds the notices that a text quotes."""
 
     def __init__(self, notices: list[tuple[str, str]]):
         self.alone = zstandard.ZstdCompressor(level=3)
         self.known = []
         for name, text in notices:
-            raw = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.known.append((name, _WORD.findall(text.lower()), zstandard.ZstdCompressor(level=3, dict_data=raw)))
-
-    def match(self, block: str) -> tuple[str, float, list[str]] | None:
-        """Licence, saving and differing words (``-`` lacking, ``+`` added) of a block, or None.
-
-        Names and versions are words like any others, so a notice with another version differs; of
-        notices with equally few differences the one that saves more is taken.
+            raw = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            words = _WORD.findall(text.lower())
+            self.known.append((name, words, Counter(words), zstandard.ZstdCompressor(level=3, dict_data=raw)))
+        self.reach = 2 * max(len(words) for _, words, _, _ in self.known)
+
+    def _quote(self, name: str, want: list[str], words: list[str], press: zstandard.ZstdCompressor) -> Quote | None:
+        """Where ``words`` quote a notice best, if they do."""
+        a, b, size = SequenceMatcher(None, want, words, autojunk=False).find_longest_match()
+        spare = int(MAX_DIFFERENT * len(want))
+        low = max(0, b - a - spare)
+        part = words[low:b + len(want) - a + spare]
+        runs = [r for r in SequenceMatcher(None, want, part, autojunk=False).get_matching_blocks() if r.size]
+        # A few words that agree far from the rest do not belong to the quote.
+        while len(runs) > 1 and runs[1].b - runs[0].b - runs[0].size > runs[0].size:
+            del runs[0]
+        while len(runs) > 1 and runs[-1].b - runs[-2].b - runs[-2].size > runs[-1].size:
+            del runs[-1]
+        if not runs:
+            return None
+        first, end = runs[0].b, runs[-1].b + runs[-1].size
+        same_want = {k for r in runs for k in range(r.a, r.a + r.size)}
+        same_part = {k for r in runs for k in range(r.b, r.b + r.size)}
+        lacking = [w for k, w in enumerate(want) if k not in same_want]
+        added = [part[k] for k in range(first, end) if k not in same_part]
+        if max(len(lacking), len(added)) > MAX_DIFFERENT * len(want) or _NAMING.intersection(lacking):
+            return None
+        raw = " ".join(part[first:end]).encode()
+        saving = 1 - len(press.compress(raw)) / len(self.alone.compress(raw))
+        return Quote(len(same_want) - len(lacking) - len(added), saving, name, low + first, low + end,
+                     ["-" + w for w in lacking] + ["+" + w for w in added])
+
+    def match(self, words: list[str]) -> list[Quote]:
+        """All notices quoted in lower-case ``words``, in order and without overlap.
+
+        Every notice is tried that has enough of its words there. Versions are words like any others,
+        so a notice with another version differs.
         """
-        raw = block.encode()
-        alone = len(self.alone.compress(raw))
-        saved = sorted(((1 - len(c.compress(raw)) / alone, -i) for i, (_, _, c) in enumerate(self.known)), reverse=True)
-        words, best = _WORD.findall(block.lower()), None
-        for gain, i in saved[:RANKED]:
-            name, want, _ = self.known[-i]
-            steps = SequenceMatcher(None, want, words, autojunk=False).get_opcodes()
-            inner = [s for k, s in enumerate(steps) if s[0] != "insert" or 0 < k < len(steps) - 1]
-            lacking = [w for _, a, b, _, _ in (s for s in inner if s[0] != "equal") for w in want[a:b]]
-            added = [w for _, _, _, a, b in (s for s in inner if s[0] != "equal") for w in words[a:b]]
-            if max(len(lacking), len(added)) <= MAX_DIFFERENT * len(want):
-                found = (len(lacking) + len(added), -gain, name, ["-" + w for w in lacking] + ["+" + w for w in added])
-                best = min(best or found, found)
-        return best and (best[2], -best[1], best[3])
+        have, found = Counter(words), []
+        for name, want, count, press in self.known:
+            if (count & have).total() >= (1 - MAX_DIFFERENT) * len(want) and (quote := self._quote(name, want, words, press)):
+                found.append(quote)
+        if not found:
+            return []
+        best = max(found, key=lambda q: q[:2])
+        after = [q._replace(first=q.first + best.end, end=q.end + best.end) for q in self.match(words[best.end:])]
+        return [*self.match(words[:best.first]), best, *after]
+
+    def _quotes(self, words: list[str]) -> Iterator[Quote]:
+        """As ``match``, in overlapping parts, so that the work grows with the length of the text."""
+        at, size = 0, 4 * self.reach
+        while at < len(words):
+            follow = at + size - self.reach if at + size < len(words) else len(words)
+            for quote in self.match(words[at:at + size]):
+                if at + quote.first < follow:
+                    yield quote._replace(first=at + quote.first, end=at + quote.end)
+                    follow = max(follow, at + quote.end)
+            at = follow
+
+    def notices(self, text: str) -> list[dict]:
+        """The notices of a whole text; only words in reach of a cue are looked at."""
+        words = list(_WORD.finditer(text))
+        starts = [w.start() for w in words]
+        stretches = []
+        for cue in _CUE.finditer(text):
+            at = bisect_right(starts, cue.start())
+            low, high = max(0, at - self.reach), min(len(words), at + self.reach)
+            if stretches and low <= stretches[-1][1]:
+                stretches[-1][1] = high
+            else:
+                stretches.append([low, high])
+        found = []
+        for low, high in stretches:
+            for quote in self._quotes([w[0].lower() for w in words[low:high]]):
+                start, end = starts[low + quote.first], words[low + quote.end - 1].end()
+                end += text[end:end + 1] in (".", "!")
+                found.append({"start": start, "licence": quote.licence, "saving": quote.saving,
+                              "differences": quote.differences, "text": text[start:end]})
+        return found
 
 
 def licence_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -94,17 +165,10 @@ def licence_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = Non
         for batch in slices(batches, "text"):
             texts = batch.column("text")
             likely = pc.fill_null(pc.match_substring_regex(texts, CUE), False).to_pylist()
-            rows = []
-            for text, look in zip(texts, likely):
-                found = []
-                for part in _SENTENCE.finditer(text.as_py()) if look else ():
-                    if _CUE.search(part[0]) and (hit := matcher.match(part[0].strip())):
-                        found.append({"start": part.start(), "licence": hit[0], "saving": hit[1],
-                                      "differences": hit[2], "text": part[0].strip()})
-                rows.append(found)
+            rows = [matcher.notices(text.as_py()) if look else [] for text, look in zip(texts, likely)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(r) for r in rows], pa.int64()),
-                 pa.array([sorted({n["licence"] for n in r}) for r in rows], pa.list_(pa.string())),
+                 pa.array([sorted({i for n in r for i in n["licence"].split(" OR ")}) for r in rows], pa.list_(pa.string())),
                  pa.array(rows, pa.list_(notice))], names=["doc_id", "n_notices", "licences", "notices"])
 
     return docs.select("doc_id", "text").mapInArrow(
