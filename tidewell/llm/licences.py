@@ -24,11 +24,65 @@ from tidewell.llm.common import slices
 from tidewell.sources.tables import read_table
 
 
-#: Short notices by SPDX identifier. A licence may have several.
+
+def _gnu(name: str, version: str, work: str = "program") -> list[tuple[str, str]]:
+    """The standard headers of a GNU licence, with and without later versions, each also without its warranty part."""
+    start = f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name}"
+    end = (f" This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+           f"warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details.")
+    short = {"L": "LGPL-", "A": "AGPL-", "G": "GPL-"}[name[0]] + (version if "." in version else version + ".0")
+    later = (f"{start} as published by the Free Software Foundation; either version {version} of the License, or (at your option) "
+             "any later version.")
+    only = f"{start}, version {version}, as published by the Free Software Foundation."
+    return [(f"{short}-or-later", later), (f"{short}-or-later", later + end), (f"{short}-only", only), (f"{short}-only", only + end)]
+
+
+_MIT_GRANT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+              "associated documentation files (the \"Software\"), to deal in the Software without restriction")
+_BSD_START = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+              "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+              "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+              "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+              "distribution.")
+_BSD_THIRD = (" 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+              "products derived from this software without specific prior written permission.")
+_BSD_END = (" THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, "
+            "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+            "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+            "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; "
+            "LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN "
+            "CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS "
+            "SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+
+#: Notices, standard headers and short licence texts by SPDX identifier, or several joined by OR.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
+    ("MIT", _MIT_GRANT),
+    ("MIT", _MIT_GRANT + ", including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+            "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+            "following conditions: The above copyright notice and this permission notice shall be included in all copies or "
+            "substantial portions of the Software. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR "
+            "IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND "
+            "NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, "
+            "WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE "
+            "OR OTHER DEALINGS IN THE SOFTWARE."),
+    ("BSD-2-Clause", _BSD_START + _BSD_END),
+    ("BSD-3-Clause", _BSD_START + _BSD_THIRD + _BSD_END),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
+                   "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless "
+                   "required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
+                   "\"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the "
+                   "specific language governing permissions and limitations under the License."),
+    *_gnu("General Public License", "2"),
+    *_gnu("General Public License", "3"),
+    *_gnu("Lesser General Public License", "2.1", "library"),
+    *_gnu("Lesser General Public License", "3"),
+    *_gnu("Affero General Public License", "3"),
+    ("Apache-2.0 OR MIT", "Licensed under either of Apache License, Version 2.0 or MIT license at your option."),
+    ("Apache-2.0 OR MIT", "Licensed under the Apache License, Version 2.0 or the MIT License."),
+    ("Apache-2.0 OR MIT", "Licensed under the MIT License or the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
@@ -41,9 +95,11 @@ NOTICES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
 ]
 #: What every notice holds; its words may stand on different lines.
-CUE = r"(?i)licen[cs]e|permission is hereby granted|public domain"
+CUE = r"(?i)licen[cs]e|hereby[\W_]+granted|public[\W_]+domain|redistributions?[\W_]+(?:and|of|in)[\W_]|free[\W_]+software"
 _CUE = re.compile(CUE)
 _WORD = re.compile(r"[^\W_]+(?:[.-]\w+)*")
 #: Words that name a licence, without which a notice is not quoted.
