@@ -1,6 +1,6 @@
 """Benchmark passages in training documents, found with a positional inverted index.
 
-Only the rarest term of each benchmark window is looked up. A posting holds where a document has
+Only the rarest terms of each benchmark window are looked up. A posting holds where a document has
 the term and the words around it; laid over the same place of the benchmark item, its neighbours
 agree on exactly the phrase that both texts share. Everything runs as DataFrame operations.
 """
@@ -20,6 +20,8 @@ WINDOW = 13
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Looked-up terms in one pass over the documents, which bounds what is broadcast.
 _BLOCK = 20_000
+#: Terms looked up for each window: a copy with two words replaced still has one of them.
+_TERMS = 3
 #: Words of a document that are looked up together.
 _PASSAGE = 64
 
@@ -44,7 +46,7 @@ def _agreeing(x: str, y: str) -> str:
 
 
 def lookup_terms(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rarest term of every window of every item, with the words around it.
+    """The rarest terms that ``docs`` has of every window of every item, with the words around it.
 
     ``docs`` gives the counts. Rows: item_id, term, start (words before it in the item), rest
     (words after it), before, after.
@@ -58,10 +60,11 @@ def lookup_terms(docs: DataFrame, items: DataFrame) -> DataFrame:
     ranked = (placed.withColumn("term", F.lower("word")).join(staged(counts, "term-counts"), "term", "left")
               .groupBy("item_id", "words").agg(F.array_sort(F.collect_list(F.struct(
                   "at", F.coalesce("count", F.lit(0)).alias("count"), "term"))).alias("terms")))
-    rarest = ranked.withColumn("pick", F.explode(F.array_distinct(F.expr(
+    rarest = ranked.withColumn("pick", F.explode(F.array_distinct(F.flatten(F.expr(
         f"transform(sequence(1, greatest(1, size(words) - {WINDOW} + 1)), s -> "
-        f"array_min(transform(slice(terms, s, {WINDOW}), t -> struct(t.count, t.at, t.term))))"))))
-    return rarest.where("pick.count > 0").select(
+        f"slice(array_sort(transform(filter(slice(terms, s, {WINDOW}), t -> t.count > 0), "
+        f"t -> struct(t.count, t.at, t.term))), 1, {_TERMS}))")))))
+    return rarest.select(
         "item_id", F.col("pick.term").alias("term"), F.col("pick.at").alias("start"),
         F.expr("size(words) - pick.at - 1").alias("rest"),
         F.expr(_before("words", "pick.at")).alias("before"),
