@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.helpers import assert_frames_match, run_sql, spark_pdf
@@ -123,3 +124,30 @@ def test_seasonal_fit_and_forecast_match_numpy(spark, root_odd):
         assert len(steps) == 360
         if np.linalg.matrix_rank(x[ok]) < 18:
             assert steps["prediction"].isna().all()
+
+
+def test_seasonal_solve_from_parts_equals_whole_series(spark):
+    """Coefficients, rank and predictions of series reduced in many parts, against NumPy on whole matrices."""
+    from pyspark.sql import functions as F
+
+    from tidewell.operators import seasonal as S
+    from tidewell.spec import FEED
+
+    # Made-up series: one of 900 days with gaps, and one too short for 18 regressors.
+    days = spark.range(960).selectExpr("IF(id < 900, 1L, 2L) AS series_id", "date_add(date'2015-03-02', cast(id AS int)) AS Dates",
+                                       "0 AS received_at", "IF(id % 11 = 3, NULL, sin(id / 40) + id / 300 + pmod(id * 7919, 13) / 9) AS y")
+    design = S.add_design(days.where("series_id = 1 OR Dates < date'2017-08-31'"), FEED)
+    got = {r.series_id: r for r in S.fit_coefficients(design, FEED, part_rows=70).collect()}
+    for series, rows in design.orderBy("i").toPandas().groupby("series_id"):
+        fit = rows[rows.y.notna()]
+        coef, _, rank, _ = np.linalg.lstsq(fit[S.REGRESSORS].to_numpy(), fit["y"].to_numpy(), rcond=None)
+        assert (got[series]["rank"], got[series].n_rows) == (rank, len(rows))
+        if rank == 18:
+            assert np.allclose(got[series].coef, coef, rtol=1e-8, atol=1e-10)
+    whole = S.seasonal_forecast(days.where("series_id = 1"), FEED, horizon=5).orderBy("step").toPandas()
+    coef, last = np.array(got[1].coef), days.where("series_id = 1").agg(F.max("Dates")).first()[0]
+    future = pd.bdate_range(pd.Timestamp(last) + pd.Timedelta(days=1), periods=5)
+    for h, (day, prediction) in enumerate(zip(future, whole.prediction), 1):
+        i, f = 899 + h, (day.dayofyear - 1) / (366 if day.is_leap_year else 365)
+        x = [1, i + 1, *(float(i % 5 == m) for m in range(1, 5)), *(g(2 * np.pi * k * f) for k in range(1, 7) for g in (np.sin, np.cos))]
+        assert np.isclose(prediction, coef @ x, rtol=1e-9)

@@ -52,8 +52,7 @@ def test_approx_distinct_within_five_percent(spark, root_odd):
     assert (a["type"] == e["type"]).all()
 
 
-def test_exact_quantiles_bracket_path_on_large_groups(spark):
-    # Groups above the small-group size take the sketch-bracket path.
+def test_exact_quantiles_of_large_groups(spark):
     df = spark.range(0, 240_000).selectExpr("id % 2 AS g", "cast((id * 7919) % 240001 AS double) AS v")
     got = exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75]).orderBy("g").collect()
     pdf = df.toPandas()
@@ -63,16 +62,24 @@ def test_exact_quantiles_bracket_path_on_large_groups(spark):
             assert np.isclose(r[f"q{j}"], np.quantile(s, p)), (r["g"], p)
 
 
-@pytest.mark.parametrize("limit", [50_000, 500, 3])
-def test_exact_quantiles_with_heavy_ties_and_narrowing(spark, limit):
+@pytest.mark.parametrize("buckets", [4096, 100, 7])
+def test_exact_quantiles_with_heavy_ties_and_narrowing(spark, buckets):
     # Made-up column: a third exact zeros (ties at a quartile), the rest spread out.
     df = spark.range(0, 90_000).selectExpr(
         "id % 3 AS g",
         "CASE WHEN id % 3 = 0 THEN 0.0 ELSE cast((id * 7919) % 90001 AS double) - 30000 END AS v")
-    got = exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75, 0.0, 1.0], limit=limit) \
+    got = exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75, 0.0, 1.0], buckets=buckets) \
         .orderBy("g").collect()
     pdf = df.toPandas()
     for r in got:
         s = np.sort(pdf.loc[pdf.g == r["g"], "v"].to_numpy())
         for j, p in enumerate([0.25, 0.5, 0.75, 0.0, 1.0]):
             assert np.isclose(r[f"q{j}"], np.quantile(s, p)), (r["g"], p)
+
+
+def test_exact_quantiles_of_extreme_values(spark):
+    values = [-1.7e308, -1e-300, -0.0, 0.0, 5e-324, 1.0, 1.0000000000000002, 1e10, 1.7e308]
+    df = spark.createDataFrame([("a", x) for x in values] + [("b", 2.5), ("c", None)], "g string, v double")
+    probs = [i / 8 for i in range(9)]
+    got = {r.g: [r[f"q{i}"] for i in range(9)] for r in exact_quantiles(df, ["g"], "v", probs).collect()}
+    assert got == {"a": values, "b": [2.5] * 9}

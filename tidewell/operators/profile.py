@@ -10,11 +10,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from tidewell.functions.numeric import is_missing
+from tidewell.functions.numeric import INF, is_missing
+from tidewell.session import shared_dir
 
 
 def table_shape(df: DataFrame, name: str) -> DataFrame:
@@ -78,119 +79,51 @@ def distinct_counts(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> D
                          type_map[F.col("column")].alias("type"))
 
 
-COLLECT_LIMIT = 50_000
-"""Most values of one group and quantile that are ever gathered into one task."""
-
-SKETCH_ACCURACY = 10_000
-"""Accuracy of the quantile sketches that bracket exact order statistics."""
-
-GRID = 1000
-"""Grid of sketch points used to narrow a bracket that still holds too many values."""
+BUCKETS = 4096
+"""Parts into which each pass of an exact selection cuts an interval of values."""
 
 
 def exact_quantiles(long: DataFrame, group: Sequence[str], value: str,
-                    probs: Sequence[float], extra: Sequence = (), limit: int = COLLECT_LIMIT,
-                    max_rounds: int = 6) -> DataFrame:
-    """Linearly interpolated quantiles at 0-based position p (n - 1), per group, without
-    collecting whole groups.
-
-    A mergeable sketch brackets the two order statistics each quantile needs by values lo < hi.
-    Each pass then counts the values below lo, equal to lo and equal to hi (ties are counted,
-    never gathered) and the values strictly inside; while some bracket holds more than
-    ``limit`` inside values, a grid sketch of those values narrows it about 200-fold. The last
-    pass gathers only the inside values, at most ``limit`` per group and quantile. Output: group
-    columns, ``n``, the ``extra`` aggregates and ``q0``, ``q1``, ... in the order of ``probs``.
+                    probs: Sequence[float], extra: Sequence = (), buckets: int = BUCKETS) -> DataFrame:
+    """Linearly interpolated quantiles at 0-based position p (n - 1), per group, without sorting
+    or gathering values.
+
+    Each wanted rank starts with the interval from the least to the greatest value. A pass over the
+    values counts them in equal parts of every open interval, with each part's own extremes, and the
+    part that holds the rank becomes its next interval. Least and greatest value never fall in one
+    part, so intervals shrink until they hold one distinct value; ties are only ever counted. Output:
+    group columns, ``n``, the ``extra`` aggregates and ``q0``, ``q1``, ... in the order of ``probs``.
     """
     group = list(group)
-    margin = 3.0 / SKETCH_ACCURACY
-    marks = []
-    for p in probs:
-        marks += [max(0.0, p - margin), min(1.0, p + margin)]
+    shared_dir(long.sparkSession)
     v = F.col(value)
-    vals = long.where(v.isNotNull())
-    sk = vals.groupBy(*group).agg(
-        F.count(v).alias("n"), *extra,
-        F.percentile_approx(v, marks, SKETCH_ACCURACY).alias("_marks"))
-    extra_names = [c for c in sk.columns if c not in {*group, "n", "_marks"}]
-    sk = sk.cache()
-    stats = sk.select(*group, *extra_names)
-    small = F.col("n") <= limit
-    cols = [F.col("n")]
-    for j, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("n") - 1)
-        cols.append(F.floor(pos).cast("long").alias(f"_k0{j}"))
-        cols.append(F.least(F.floor(pos) + 1, F.col("n") - 1).cast("long").alias(f"_k1{j}"))
-        cols.append((pos - F.floor(pos)).alias(f"_fr{j}"))
-        cols.append(F.when(small, F.lit(float("-inf"))).otherwise(F.col("_marks")[2 * j])
-                    .alias(f"_lo{j}"))
-        cols.append(F.when(small, F.lit(float("inf"))).otherwise(F.col("_marks")[2 * j + 1])
-                    .alias(f"_hi{j}"))
-    bounds = sk.select(*group, *cols)
-    keep = [c for c in bounds.columns if c not in group]
-    grid = [i / GRID for i in range(GRID + 1)]
-
-    def counts(b: DataFrame, with_grid: bool, gather: bool) -> DataFrame:
-        # One row per group: the broadcast side is bounded by the number of groups.
-        j = vals.join(F.broadcast(b), group)
-        aggs = [F.first(c).alias(c) for c in keep]
-        for q in range(len(probs)):
-            lo, hi = F.col(f"_lo{q}"), F.col(f"_hi{q}")
-            inside = (v > lo) & (v < hi)
-            aggs += [F.count_if(v < lo).alias(f"_below{q}"),
-                     F.count_if(v == lo).alias(f"_eqlo{q}"),
-                     F.count_if((v == hi) & (hi != lo)).alias(f"_eqhi{q}"),
-                     F.count_if(inside).alias(f"_in{q}")]
-            if with_grid:
-                aggs.append(F.percentile_approx(F.when(inside, v), grid, SKETCH_ACCURACY)
-                            .alias(f"_grid{q}"))
-            if gather:
-                aggs.append(F.array_sort(F.collect_list(F.when(inside, v))).alias(f"_vals{q}"))
-        return j.groupBy(*group).agg(*aggs)
-
-    largest = sk.agg(F.max("n")).first()[0] or 0
-    rounds = max_rounds if largest > limit else 0
-    for _ in range(rounds):
-        c = counts(bounds, with_grid=True, gather=False).cache()
-        worst = c.agg(F.max(F.greatest(*[F.col(f"_in{q}") for q in range(len(probs))]))).first()[0]
-        if worst is None or worst <= limit:
-            break
-        narrowed = [F.col(x) for x in [*group, *keep] if not x.startswith(("_lo", "_hi"))]
-        for q in range(len(probs)):
-            base = F.col(f"_below{q}") + F.col(f"_eqlo{q}")
-            inn = F.col(f"_in{q}")
-            r0 = F.col(f"_k0{q}") - base
-            r1 = F.col(f"_k1{q}") - base
-            g0 = F.greatest(F.floor(r0 * GRID / inn) - 2, F.lit(0)).cast("int")
-            g1 = F.least(F.floor(r1 * GRID / inn) + 3, F.lit(GRID)).cast("int")
-            wide = (inn > limit) & (r0 >= 0) & (r1 < inn)
-            grid_q = F.col(f"_grid{q}")
-            narrowed.append(F.when(wide & (g0 > 0), F.element_at(grid_q, g0 + 1))
-                            .otherwise(F.col(f"_lo{q}")).alias(f"_lo{q}"))
-            narrowed.append(F.when(wide & (g1 < GRID), F.element_at(grid_q, g1 + 1))
-                            .otherwise(F.col(f"_hi{q}")).alias(f"_hi{q}"))
-        bounds = c.select(*narrowed).select(*group, *keep).cache()
-    final = counts(bounds, with_grid=False, gather=True)
-
-    def order_stat(q: int, k: Column) -> Column:
-        below, eqlo = F.col(f"_below{q}"), F.col(f"_eqlo{q}")
-        arr = F.col(f"_vals{q}")
-        r = k - below - eqlo
-        return (F.when(k < below, F.lit(None))
-                .when(r < 0, F.col(f"_lo{q}"))
-                .when(r < F.size(arr), F.element_at(arr, (r + 1).cast("int")))
-                .when(r < F.size(arr) + F.col(f"_eqhi{q}"), F.col(f"_hi{q}")))
-
-    outs = []
-    for q in range(len(probs)):
-        a = order_stat(q, F.col(f"_k0{q}"))
-        b = order_stat(q, F.col(f"_k1{q}"))
-        frac = F.col(f"_fr{q}")
-        val = F.when(frac == 0, a).otherwise(a + (b - a) * frac)
-        missed = a.isNull() | ((frac != 0) & b.isNull())
-        outs.append(F.when(~missed, val).otherwise(F.raise_error(
-            F.lit("quantile bracket missed its order statistic"))).alias(f"q{q}"))
-    res = final.select(*group, "n", *outs)
-    return res.join(stats, group) if extra_names else res
+    vals = long.where(v.isNotNull()).select(*group, (v + 0.0).alias(value)).checkpoint()
+    stats = vals.groupBy(*group).agg(F.count(v).alias("n"), *extra, F.min(v).alias("_lo"), F.max(v).alias("_hi")).checkpoint()
+    lower = [F.floor(F.lit(float(p)) * (F.col("n") - 1)).cast("long") for p in probs]
+    ranks = F.array_distinct(F.array(*lower, *(F.least(k + 1, F.col("n") - 1) for k in lower)))
+    state = stats.select(*group, F.explode(ranks).alias("_rank"), "_lo", "_hi", F.lit(0).cast("long").alias("_below")).checkpoint()
+    part = [*group, "_lo", "_hi"]
+    lo, hi = F.col("_lo"), F.col("_hi")
+    # An interval wider than the largest number is measured in halves.
+    place = F.when(hi - lo < F.lit(INF), (v - lo) / (hi - lo)).otherwise((v / 2 - lo / 2) / (hi / 2 - lo / 2))
+    while not (still := state.where("_lo < _hi")).isEmpty():
+        # A few intervals per group, which do not overlap: the broadcast side is bounded by the groups.
+        open_ = still.select(*part).distinct()
+        inside = vals.join(F.broadcast(open_), group).where(v.between(F.col("_lo"), F.col("_hi")))
+        counts = inside.groupBy(*part, F.least(F.floor(place * buckets), F.lit(buckets - 1)).alias("_part")).agg(
+            F.count(v).alias("_n"), F.min(v).alias("_min"), F.max(v).alias("_max"))
+        counts = counts.withColumn("_before", F.sum("_n").over(Window.partitionBy(*part).orderBy("_part")) - F.col("_n"))
+        within = F.col("_rank") - F.col("_below") - F.col("_before")
+        narrowed = still.join(counts, part).where((within >= 0) & (within < F.col("_n"))).select(
+            *group, "_rank", F.col("_min").alias("_lo"), F.col("_max").alias("_hi"), F.col("_below") + F.col("_before"))
+        state = state.where("_lo = _hi").union(narrowed).checkpoint()
+    found = state.groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_lo"))).alias("_found"))
+    res = stats.drop("_lo", "_hi").join(found, group)
+    at = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    low = [F.element_at("_found", k) for k in lower]
+    high = [F.element_at("_found", F.least(k + 1, F.col("n") - 1)) for k in lower]
+    return res.select("*", *(F.when(x == k, a).otherwise(a + (b - a) * (x - k)).alias(f"q{j}")
+                             for j, (x, k, a, b) in enumerate(zip(at, lower, low, high)))).drop("_found")
 
 
 def describe(long: DataFrame, columns: Sequence[str], approx: bool = False,

@@ -1,9 +1,8 @@
 """Deterministic seasonal regression per series: trend, five-day dummies and annual Fourier terms.
 
-The design is built with column expressions. The least-squares solve of each series (18
-regressors) runs in ``applyInPandas`` on that series' design rows, a group bounded by the
-business-day calendar; only the coefficients come back, and fitted values and forecasts are dot
-products computed in Spark.
+The design is built with column expressions. Parts of each series are reduced to small triangular
+factors in ``applyInPandas``, and only these are brought together for the least-squares solve (18
+regressors); fitted values and forecasts are dot products computed in Spark.
 """
 
 from __future__ import annotations
@@ -19,6 +18,8 @@ from tidewell.spec import SeriesSpec
 
 PERIOD = 5
 FOURIER_ORDER = 6
+PART_ROWS = 100_000
+"""Rows of a series that one task reduces at a time."""
 REGRESSORS = (["const", "trend"] + [f"s_{m}" for m in range(1, PERIOD)]
               + [f"fourier_{f}_{k}" for k in range(1, FOURIER_ORDER + 1) for f in ("sin", "cos")])
 """The 18 regressors in design order."""
@@ -40,35 +41,51 @@ def add_design(df: DataFrame, spec: SeriesSpec) -> DataFrame:
     return staged.select("*", *[c.alias(n) for n, c in cols.items()])
 
 
-def fit_coefficients(design: DataFrame, spec: SeriesSpec, y: str = "y") -> DataFrame:
+def _triangle(rows: np.ndarray) -> np.ndarray:
+    """The triangular factor of ``rows``: as good as these in any least-squares fit, with few rows."""
+    return np.linalg.qr(rows, mode="r") if len(rows) > rows.shape[1] else rows
+
+
+def fit_coefficients(design: DataFrame, spec: SeriesSpec, y: str = "y", part_rows: int = PART_ROWS) -> DataFrame:
     """Per series: minimum-norm least-squares coefficients of y on the regressors (rows with
-    non-NULL y), the rank of that regressor matrix and the number of rows N of the series."""
+    non-NULL y), the rank of that regressor matrix and the number of rows N of the series.
+
+    Parts of ``part_rows`` neighbouring rows are each reduced to a triangular factor of 19 rows, and
+    a series' factors are stacked and solved. Unlike sums of products, factors keep the precision of
+    nearly collinear regressors.
+    """
     keys = list(spec.partition)
     types = {f.name: f.dataType.simpleString() for f in design.schema.fields}
-    schema = ", ".join([f"{k} {types[k]}" for k in keys]
-                       + ["coef array<double>", "rank int", "n_rows bigint"])
-    rows = design.select(*keys, "i", y, *REGRESSORS)
+    key_schema = ", ".join(f"{k} {types[k]}" for k in keys)
+    width = len(REGRESSORS) + 1
+    rows = design.select(*keys, "i", y, *REGRESSORS, F.expr(f"i div {part_rows}").alias("_part"))
 
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+    def reduce(pdf: pd.DataFrame) -> pd.DataFrame:
         # Row order fixes the rounding of near-singular solves, so sort by position.
-        pdf = pdf.sort_values("i")
-        fit = pdf[pdf[y].notna()]
-        x = fit[REGRESSORS].to_numpy(dtype="float64")
-        target = fit[y].to_numpy(dtype="float64")
-        if len(fit):
+        fit = pdf[pdf[y].notna()].sort_values("i")
+        factor = _triangle(fit[[*REGRESSORS, y]].to_numpy(dtype="float64"))
+        return pd.DataFrame({**{k: [pdf[k].iloc[0]] for k in keys}, "part": [pdf["_part"].iloc[0]], "n_rows": [len(pdf)],
+                             "n_fit": [len(fit)], "factor": [factor.ravel().tolist()]})
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        stacked = np.concatenate([np.array(f, dtype="float64") for f in pdf.sort_values("part")["factor"]]).reshape(-1, width)
+        x, target, n = stacked[:, :-1], stacked[:, -1], int(pdf["n_fit"].sum())
+        if n:
             # Equilibrated columns (the trend grows with N, the rest are O(1)) make the rank
             # decision of the solve depend on the geometry rather than on units.
             norms = np.linalg.norm(x, axis=0)
             norms[norms == 0] = 1.0
-            scaled, _, rank, _ = np.linalg.lstsq(x / norms, target, rcond=None)
+            precision = np.finfo(float).eps * max(n, len(REGRESSORS))
+            scaled, _, rank, _ = np.linalg.lstsq(x / norms, target, rcond=precision)
             coef = scaled / norms
         else:
             coef, rank = np.full(len(REGRESSORS), np.nan), 0
-        out = {k: [pdf[k].iloc[0]] for k in keys}
-        out.update({"coef": [coef.tolist()], "rank": [int(rank)], "n_rows": [len(pdf)]})
-        return pd.DataFrame(out)
+        return pd.DataFrame({**{k: [pdf[k].iloc[0]] for k in keys}, "coef": [coef.tolist()], "rank": [int(rank)],
+                             "n_rows": [int(pdf["n_rows"].sum())]})
 
-    return rows.groupBy(*keys).applyInPandas(solve, schema)
+    parts = rows.groupBy(*keys, "_part").applyInPandas(
+        reduce, f"{key_schema}, part bigint, n_rows bigint, n_fit bigint, factor array<double>")
+    return parts.groupBy(*keys).applyInPandas(solve, f"{key_schema}, coef array<double>, rank int, n_rows bigint")
 
 
 def dot(coef: Column, names=REGRESSORS) -> Column:
