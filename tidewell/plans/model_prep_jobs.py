@@ -43,11 +43,11 @@ def scaler_transform_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scaler_store_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write the statistics, then scale the test feed from the table read back."""
+    """Write the statistics, then scale the test feed in a new session that knows only the table."""
     path = run_dir(spark, "scaler") + "/stats"
     stores.save_table(training_stats(spark, root), path)
-    stats = stores.load_table(spark, path)
-    return SC.scale_long(long_feed(spark, root, TEST), stats).select(*KEY, "feature", "scaled")
+    other = spark.newSession()
+    return SC.scale_long(long_feed(other, root, TEST), stores.load_table(other, path)).select(*KEY, "feature", "scaled")
 
 
 def scaler_inverse_job(spark: SparkSession, root: str) -> DataFrame:
@@ -151,15 +151,20 @@ def select_by_importance_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_list_store_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the ordered list, then read it in a new session."""
     path = run_dir(spark, "features") + "/selected"
     stores.save_feature_list(select_by_importance(correlation_importance(spark, root)), path)
-    return stores.load_feature_list(spark, path)
+    return stores.load_feature_list(spark.newSession(), path)
 
 
 def best_trial_job(spark: SparkSession, root: str) -> DataFrame:
     return T.best_trial(read_table(spark, root, TRIALS))
 
 
+def search_ranges_job(spark: SparkSession, root: str) -> DataFrame:
+    return T.search_ranges(read_table(spark, root, TRIALS))
+
+
 def failed_trials_job(spark: SparkSession, root: str) -> DataFrame:
     return T.failed_trials(read_table(spark, root, TRIALS))
 

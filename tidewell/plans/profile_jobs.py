@@ -9,7 +9,9 @@ from tidewell.functions.numeric import finite
 from tidewell.operators import profile as P
 from tidewell.plans.common import indicator_names, wide_feed
 from tidewell.plans.sql_common import INDICATORS
+from tidewell.session import run_dir, shared_dir
 from tidewell.sources.tables import TEST, TRAIN, read_table
+from tidewell.spec import FEED
 
 
 def _numeric(df: DataFrame) -> list[str]:
@@ -64,17 +66,33 @@ def high_corr_pairs_job(spark: SparkSession, root: str) -> DataFrame:
     return P.high_corr_pairs(corr_matrix_job(spark, root))
 
 
-def prune_correlated_job(spark: SparkSession, root: str) -> DataFrame:
-    """Columns to drop from train and test alike; the target is never dropped."""
+def write_pruned(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
+    """Decide which indicators go and write both feeds without them, as named columns, copies dropped.
+
+    Returns the decisions and the folder that holds ``train`` and ``test``. Only training rows decide,
+    and the target is never dropped.
+    """
     df, cols = _clean_wide(spark, root)
-    return P.prune_decisions(P.corr_matrix(df, cols), cols, keep=["ToPredict"])
+    shared_dir(spark)
+    flags = P.prune_decisions(P.corr_matrix(df, cols), cols, keep=["ToPredict"]).checkpoint()
+    out = run_dir(spark, "pruned")
+    for name, table in zip(("train", "test"), P.drop_flagged(flags, wide_feed(spark, root, TRAIN), wide_feed(spark, root, TEST))):
+        table.write.parquet(f"{out}/{name}")
+    return flags, out
+
+
+def prune_correlated_job(spark: SparkSession, root: str) -> DataFrame:
+    """Columns dropped from train and test alike, once both tables are written without them."""
+    return write_pruned(spark, root)[0]
 
 
-def pruned_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """train_days and test_days without the columns flagged by :func:`prune_correlated_job`."""
-    train, test = P.drop_flagged(prune_correlated_job(spark, root),
-                                 read_table(spark, root, TRAIN), read_table(spark, root, TEST))
-    return train, test
+def pruned_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every row of both pruned tables as read back, with the kept indicators in column order."""
+    out = write_pruned(spark, root)[1]
+    train, test = (spark.read.parquet(f"{out}/{name}") for name in ("train", "test"))
+    features = F.array(*indicator_names(train)).alias("features")
+    return train.select(F.lit("train").alias("source"), *FEED.row_key, features, "ToPredict").union(
+        test.select(F.lit("test"), *FEED.row_key, features, F.lit(None).cast("double")))
 
 
 # Restating SQL (DuckDB).
