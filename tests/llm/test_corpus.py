@@ -184,3 +184,22 @@ def test_empty_tables(spark):
     assert repeats.remove_repeats(empty).count() == 0
     assert mixing.mixed(empty).count() == 0
     assert quality.keep_good(empty).count() == 0
+
+
+def test_near_copies_of_texts_that_share_an_id(spark):
+    words = [f"w{i}" for i in range(60)]
+    one, other = " ".join(words), " ".join(words[::-1])
+    rows = [(1, one), (1, other), (5, other + " end"), (7, one + " end"), (None, one), (9, "")]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got if r.doc_id != 1) == [
+        ("5", 57, "1"), ("7", 57, "1"), ("9", 0, "9"), ("None", 56, "1")]
+
+
+def test_parity_sketches_never_differ_more_than_sets():
+    rng = np.random.default_rng(0)
+    tokens = rng.integers(0, 1 << 63, 600, dtype=np.uint64)
+    sets = [np.unique(rng.choice(tokens, size)) for size in (1, 5, 90, 300, 300, 500)]
+    bits = near_duplicates.parities(sets)
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            assert np.bitwise_count((bits[i] ^ bits[j]).view(np.uint64)).sum() <= len(np.setxor1d(a, b))

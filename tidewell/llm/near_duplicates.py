@@ -11,7 +11,13 @@ shingles first, judged by a fixed-size count of hashed shingles:
 
 Equal sets are one node from the start. Within an index entry every node is first compared with
 one pivot, the node with the most widely shared content; further pairs are compared only where an
-entry still holds nodes of different components. Each candidate is verified on the whole texts.
+entry still holds nodes of different components, and only if three bounds leave room for similarity:
+
+* at the first shingle that two similar sets share, enough of both must follow in the common order;
+* without a shared rare shingle, all rare ones count as differences;
+* sets differ in at least as many shingles as their parity sketches differ in bits.
+
+Each candidate is verified on the whole texts.
 """
 
 from __future__ import annotations
@@ -34,6 +40,9 @@ from tidewell.sources.tables import read_table
 #: index more selective on larger corpora; they never change the result.
 COUNTER_BITS = 22
 _BLOCKS = 64
+#: Bits of a set's parity sketch: each tells whether an odd number of shingles falls on it.
+PARITY_BITS = 256
+_PARITY = [f"parity{k}" for k in range(PARITY_BITS // 64)]
 #: An index entry expected to hold more nodes than this is split over several tasks.
 SPLIT_ROWS = 20_000
 
@@ -55,29 +64,38 @@ def _node(tokens: np.ndarray) -> int:
         return int((mix(tokens).sum(dtype=np.uint64) + np.uint64(len(tokens))).astype(np.int64))
 
 
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """The parity sketch of every set, as one row of words."""
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    bit = (np.concatenate(sets) % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = np.bincount(row * PARITY_BITS + bit, minlength=len(sets) * PARITY_BITS) % 2 == 1
+    return np.packbits(odd).view(np.int64).reshape(len(sets), -1)
+
+
 def _profile(docs: DataFrame) -> DataFrame:
-    """A row per document (doc_id, n_shingles, node) and rows of shingle counters per task."""
+    """A row per document (doc_id, text_hash, n_shingles, node, parity) and rows of shingle counters per task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(1 << COUNTER_BITS, np.uint32)
-        names = ["doc_id", "n_shingles", "node", "block", "counts"]
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+        names = ["doc_id", "text_hash", "n_shingles", "node", *_PARITY, "block", "counts"]
+        kinds = [pa.int64()] * (4 + len(_PARITY)) + [pa.int32(), pa.binary()]
         for batch in slices(batches, "text"):
             sets = shingle_sets(batch.column("text"))
             slots = np.concatenate(sets) >> np.uint64(64 - COUNTER_BITS)
             np.add.at(counters, slots.astype(np.int64), 1)
             n = len(sets)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], kinds[1]),
-                 pa.array([_node(s) if len(s) else None for s in sets], kinds[2]),
-                 pa.nulls(n, kinds[3]), pa.nulls(n, kinds[4])], names=names)
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([_node(s) if len(s) else None for s in sets], pa.int64()), *map(pa.array, parities(sets).T),
+                 pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names=names)
         packed = [zlib.compress(part.tobytes(), 1) for part in np.split(counters, _BLOCKS)]
         yield pa.RecordBatch.from_arrays(
-            [*(pa.nulls(_BLOCKS, k) for k in kinds[:3]), pa.array(range(_BLOCKS), kinds[3]),
-             pa.array(packed, kinds[4])], names=names)
+            [*(pa.nulls(_BLOCKS, k) for k in kinds[:-2]), pa.array(range(_BLOCKS), kinds[-2]),
+             pa.array(packed, kinds[-1])], names=names)
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, node long, block int, counts binary")
+    parity = "".join(f"{name} long, " for name in _PARITY)
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        run, f"doc_id long, text_hash long, n_shingles long, node long, {parity}block int, counts binary")
 
 
 def _add_up(parts: pd.DataFrame) -> pd.DataFrame:
@@ -98,8 +116,10 @@ def _frequencies(profile: DataFrame) -> np.ndarray:
     return table.ravel()
 
 
-def signatures(tokens: np.ndarray, count: np.ndarray, frequent: float, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index keys of one set and the number of sets each may be expected in.
+def signatures(tokens: np.ndarray, count: np.ndarray, frequent: float, percent: int) -> tuple[np.ndarray, ...]:
+    """Index keys of one set, the number of sets each may be expected in, and what the bounds need.
+
+    That is how many tokens the order has from a single key on, and the number of rare tokens for a pair.
 
     ``count`` has the corpus count of each token; above ``frequent`` it belongs to the frequent
     class.
@@ -110,17 +130,19 @@ def signatures(tokens: np.ndarray, count: np.ndarray, frequent: float, percent:
     n_rare = int((count <= frequent).sum())
     single = order[:min(n_rare, spare + 1)]
     keys, sizes = tokens[single], count[single]
+    room, rare = n - np.arange(len(single)), np.zeros(len(single), np.int64)
     if n_rare <= spare:
         reach = 2 * (n * (100 - percent) // percent - n_rare) + 2
         common = order[n_rare:][:reach]
         a, b = common[:-1], common[1:]
         keys = np.concatenate([keys, mix(tokens[a] + np.uint64(3) * mix(tokens[b]))])
         sizes = np.concatenate([sizes, np.minimum(count[a], count[b])])
-    return keys, sizes
+        room, rare = (np.concatenate([x, np.full(len(a), v)]) for x, v in ((room, n), (rare, n_rare)))
+    return keys, sizes, room, rare
 
 
 def _index(docs: DataFrame, counters: np.ndarray, percent: int) -> DataFrame:
-    """Index rows (key, parts, part, node, n, rank); a lower rank means more widely shared content."""
+    """Index rows (key, parts, part, node, n, rank, room, rare); a lower rank means more widely shared content."""
     held = docs.sparkSession.sparkContext.broadcast(counters)
     frequent = 50 + 4 * float(counters.mean())
 
@@ -132,19 +154,19 @@ def _index(docs: DataFrame, counters: np.ndarray, percent: int) -> DataFrame:
                 if not len(tokens):
                     continue
                 count = table[(tokens >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
-                keys, sizes = signatures(tokens, count, frequent, percent)
+                keys, sizes, room, rare = signatures(tokens, count, frequent, percent)
                 node = _node(tokens)
                 parts = sizes.astype(np.int64) // SPLIT_ROWS + 1
                 rank = -int(1000 * np.log2(count + 1.0).mean())
                 out.append((keys.view(np.int64), parts, node % parts,
-                            *(np.full(len(keys), v) for v in (node, len(tokens), rank))))
+                            *(np.full(len(keys), v) for v in (node, len(tokens), rank)), room, rare))
             if out:
                 cols = [np.concatenate(c) for c in zip(*out)]
-                kinds = [np.int64, np.int32, np.int32, np.int64, np.int32, np.int32]
+                kinds = [np.int64, np.int32, np.int32, np.int64, np.int32, np.int32, np.int32, np.int32]
                 yield pa.RecordBatch.from_arrays([pa.array(c.astype(k)) for c, k in zip(cols, kinds)],
-                                                 names=["key", "parts", "part", "node", "n", "rank"])
+                                                 names=["key", "parts", "part", "node", "n", "rank", "room", "rare"])
 
-    return docs.select("text").mapInArrow(run, "key long, parts int, part int, node long, n int, rank int")
+    return docs.select("text").mapInArrow(run, "key long, parts int, part int, node long, n int, rank int, room int, rare int")
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -154,10 +176,11 @@ def _packed(docs: DataFrame) -> DataFrame:
         press = zstandard.ZstdCompressor(level=3)
         for batch in slices(batches, "text"):
             body = [press.compress((t.as_py() or "").encode()) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(body, pa.binary())],
-                                             names=["doc_id", "body"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(body, pa.binary())],
+                                             names=["packed_id", "packed_hash", "body"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, body binary")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        run, "packed_id long, packed_hash long, body binary")
 
 
 def _similar(pairs: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
@@ -191,13 +214,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     are compared like any others and returned each.
     """
     profile = staged(_profile(docs), "shingle-profile")
-    nodes = profile.where("block IS NULL").select("doc_id", "n_shingles", "node")
+    nodes = profile.where("block IS NULL").drop("block", "counts")
     entry = Window.partitionBy("key", "part")
     index = (_index(docs, _frequencies(profile), percent)
              .withColumn("pivot", F.min(F.struct("rank", "node", "n")).over(entry))
              .withColumn("last", F.max("node").over(entry)).withColumn("first", F.min("node").over(entry))
              .where("first <> last OR parts > 1")
-             .select("key", "parts", "node", "n", F.col("pivot.node").alias("pivot"), F.col("pivot.n").alias("pivot_n"),
+             .select("key", "parts", "node", "n", "room", "rare", F.col("pivot.node").alias("pivot"), F.col("pivot.n").alias("pivot_n"),
                      F.col("pivot.rank").alias("rank")))
     index = staged(index, "shingle-index")
 
@@ -208,9 +231,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     pairs = index.select(heads.columns).union(heads).where(fits).select("node", "pivot", "rank")
     pairs = staged(pairs.distinct(), "pairs")
 
-    shown = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = index.select("node").distinct().join(shown, "node")
-    bodies = staged(_packed(docs).join(wanted, "doc_id").select("node", "body").dropDuplicates(["node"]), "bodies")
+    shown = nodes.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("shown"))
+    wanted = index.select("node").distinct().join(shown, "node").select("node", "shown.*")
+    same_row = F.col("packed_id").eqNullSafe(F.col("doc_id")) & (F.col("packed_hash") == F.col("text_hash"))
+    bodies = staged(_packed(docs).join(wanted, same_row).select("node", "body").dropDuplicates(["node"]), "bodies")
     # The most central pivot of a node settles nearly all of a large group with one comparison each.
     best = pairs.groupBy("node").agg(F.min(F.struct("rank", "pivot")).alias("best")).select("node", "best.pivot")
     links = staged(_similar(best.select(F.col("pivot").alias("a"), F.col("node").alias("b")), bodies, percent), "similar")
@@ -221,17 +245,22 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = links.union(staged(_similar(open_pairs.toDF("a", "b"), bodies, percent), "similar"))
     labels = staged(connected_components(links), "labels")
 
-    rest = (index.select("key", "node", "n").distinct().join(labels, "node", "left")
+    rest = (index.select("key", "node", "n", "room", "rare").distinct().join(labels, "node", "left")
             .withColumn("label", F.coalesce("label", "node")))
     mixed = rest.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y").select("key")
-    rest = staged(rest.join(mixed, "key"), "unsettled")
-    left, right = rest.toDF("key", "a", "n", "la"), rest.toDF("key", "b", "m", "lb")
-    more = (left.join(right, "key").where(f"a < b AND la <> lb AND 100 * least(n, m) >= {percent} * greatest(n, m)")
-            .select("a", "b").distinct())
+    rest = rest.join(mixed, "key").join(nodes.select("node", *_PARITY).dropDuplicates(["node"]), "node")
+    rest = staged(rest.select("key", "node", "n", "label", "room", "rare", *_PARITY), "unsettled")
+    left, right = (rest.toDF("key", *(f"{c}_{side}" for c in rest.columns[1:])) for side in "ab")
+    both, apart = f"{percent} * (n_a + n_b)", f"{100 - percent} * (n_a + n_b)"
+    differ = " + ".join(f"bit_count({p}_a ^ {p}_b)" for p in _PARITY)
+    more = (left.join(right, "key").where(
+        f"node_a < node_b AND label_a <> label_b AND {100 + percent} * least(room_a, room_b) >= {both} AND "
+        f"{100 + percent} * (rare_a + rare_b) <= {apart} AND {100 + percent} * ({differ}) <= {apart}")
+        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
     found = staged(_similar(more, bodies, percent), "similar")
     labels = staged(connected_components(links.union(found)), "labels")
 
-    named = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    named = nodes.select("doc_id", "n_shingles", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = named.where("label IS NOT NULL").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return (named.join(smallest, "label", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
