@@ -41,7 +41,7 @@ from tidewell.sources.tables import read_table
 COUNTER_BITS = 22
 _BLOCKS = 64
 #: Bits of a set's parity sketch: each tells whether an odd number of shingles falls on it.
-PARITY_BITS = 256
+PARITY_BITS = 512
 _PARITY = [f"parity{k}" for k in range(PARITY_BITS // 64)]
 #: An index entry expected to hold more nodes than this is split over several tasks.
 SPLIT_ROWS = 20_000
@@ -117,9 +117,10 @@ def _frequencies(profile: DataFrame) -> np.ndarray:
 
 
 def signatures(tokens: np.ndarray, count: np.ndarray, frequent: float, percent: int) -> tuple[np.ndarray, ...]:
-    """Index keys of one set, the number of sets each may be expected in, and what the bounds need.
+    """Index keys of one set, the number of sets each may be expected in, and what its bound needs.
 
-    That is how many tokens the order has from a single key on, and the number of rare tokens for a pair.
+    That is how many tokens the order has from a single key on, or -1 less the number of rare tokens for a
+    pair.
 
     ``count`` has the corpus count of each token; above ``frequent`` it belongs to the frequent
     class.
@@ -130,19 +131,19 @@ def signatures(tokens: np.ndarray, count: np.ndarray, frequent: float, percent:
     n_rare = int((count <= frequent).sum())
     single = order[:min(n_rare, spare + 1)]
     keys, sizes = tokens[single], count[single]
-    room, rare = n - np.arange(len(single)), np.zeros(len(single), np.int64)
+    room = n - np.arange(len(single))
     if n_rare <= spare:
         reach = 2 * (n * (100 - percent) // percent - n_rare) + 2
         common = order[n_rare:][:reach]
         a, b = common[:-1], common[1:]
         keys = np.concatenate([keys, mix(tokens[a] + np.uint64(3) * mix(tokens[b]))])
         sizes = np.concatenate([sizes, np.minimum(count[a], count[b])])
-        room, rare = (np.concatenate([x, np.full(len(a), v)]) for x, v in ((room, n), (rare, n_rare)))
-    return keys, sizes, room, rare
+        room = np.concatenate([room, np.full(len(a), -1 - n_rare)])
+    return keys, sizes, room
 
 
 def _index(docs: DataFrame, counters: np.ndarray, percent: int) -> DataFrame:
-    """Index rows (key, parts, part, node, n, rank, room, rare); a lower rank means more widely shared content."""
+    """Index rows (key, parts, part, node, n, rank, room); a lower rank means more widely shared content."""
     held = docs.sparkSession.sparkContext.broadcast(counters)
     frequent = 50 + 4 * float(counters.mean())
 
@@ -154,19 +155,19 @@ def _index(docs: DataFrame, counters: np.ndarray, percent: int) -> DataFrame:
                 if not len(tokens):
                     continue
                 count = table[(tokens >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
-                keys, sizes, room, rare = signatures(tokens, count, frequent, percent)
+                keys, sizes, room = signatures(tokens, count, frequent, percent)
                 node = _node(tokens)
                 parts = sizes.astype(np.int64) // SPLIT_ROWS + 1
                 rank = -int(1000 * np.log2(count + 1.0).mean())
                 out.append((keys.view(np.int64), parts, node % parts,
-                            *(np.full(len(keys), v) for v in (node, len(tokens), rank)), room, rare))
+                            *(np.full(len(keys), v) for v in (node, len(tokens), rank)), room))
             if out:
                 cols = [np.concatenate(c) for c in zip(*out)]
-                kinds = [np.int64, np.int32, np.int32, np.int64, np.int32, np.int32, np.int32, np.int32]
+                kinds = [np.int64, np.int32, np.int32, np.int64, np.int32, np.int32, np.int32]
                 yield pa.RecordBatch.from_arrays([pa.array(c.astype(k)) for c, k in zip(cols, kinds)],
-                                                 names=["key", "parts", "part", "node", "n", "rank", "room", "rare"])
+                                                 names=["key", "parts", "part", "node", "n", "rank", "room"])
 
-    return docs.select("text").mapInArrow(run, "key long, parts int, part int, node long, n int, rank int, room int, rare int")
+    return docs.select("text").mapInArrow(run, "key long, parts int, part int, node long, n int, rank int, room int")
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -220,7 +221,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
              .withColumn("pivot", F.min(F.struct("rank", "node", "n")).over(entry))
              .withColumn("last", F.max("node").over(entry)).withColumn("first", F.min("node").over(entry))
              .where("first <> last OR parts > 1")
-             .select("key", "parts", "node", "n", "room", "rare", F.col("pivot.node").alias("pivot"), F.col("pivot.n").alias("pivot_n"),
+             .select("key", "parts", "node", "n", "room", F.col("pivot.node").alias("pivot"), F.col("pivot.n").alias("pivot_n"),
                      F.col("pivot.rank").alias("rank")))
     index = staged(index, "shingle-index")
 
@@ -245,17 +246,18 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = links.union(staged(_similar(open_pairs.toDF("a", "b"), bodies, percent), "similar"))
     labels = staged(connected_components(links), "labels")
 
-    rest = (index.select("key", "node", "n", "room", "rare").distinct().join(labels, "node", "left")
+    rest = (index.select("key", "node", "n", "room").distinct().join(labels, "node", "left")
             .withColumn("label", F.coalesce("label", "node")))
     mixed = rest.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y").select("key")
     rest = rest.join(mixed, "key").join(nodes.select("node", *_PARITY).dropDuplicates(["node"]), "node")
-    rest = staged(rest.select("key", "node", "n", "label", "room", "rare", *_PARITY), "unsettled")
+    rest = staged(rest.select("key", "node", "n", "label", "room", *_PARITY), "unsettled")
     left, right = (rest.toDF("key", *(f"{c}_{side}" for c in rest.columns[1:])) for side in "ab")
     both, apart = f"{percent} * (n_a + n_b)", f"{100 - percent} * (n_a + n_b)"
     differ = " + ".join(f"bit_count({p}_a ^ {p}_b)" for p in _PARITY)
     more = (left.join(right, "key").where(
-        f"node_a < node_b AND label_a <> label_b AND {100 + percent} * least(room_a, room_b) >= {both} AND "
-        f"{100 + percent} * (rare_a + rare_b) <= {apart} AND {100 + percent} * ({differ}) <= {apart}")
+        f"node_a < node_b AND label_a <> label_b AND {100 + percent} * ({differ}) <= {apart} AND "
+        f"CASE WHEN room_a >= 0 THEN {100 + percent} * least(room_a, room_b) >= {both} "
+        f"ELSE {100 + percent} * (-2 - room_a - room_b) <= {apart} END")
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
     found = staged(_similar(more, bodies, percent), "similar")
     labels = staged(connected_components(links.union(found)), "labels")
