@@ -40,8 +40,9 @@ from tidewell.sources.tables import read_table
 #: index more selective on larger corpora; they never change the result.
 COUNTER_BITS = 22
 _BLOCKS = 64
-#: Bits of a set's parity sketch: each tells whether an odd number of shingles falls on it.
-PARITY_BITS = 512
+#: Bits of a set's parity sketch: each tells whether an odd number of shingles falls on it. Half of them
+#: differ between unlike sets, which rules out pairs of up to about a thousand shingles together.
+PARITY_BITS = 320
 _PARITY = [f"parity{k}" for k in range(PARITY_BITS // 64)]
 #: An index entry expected to hold more nodes than this is split over several tasks.
 SPLIT_ROWS = 20_000
@@ -246,7 +247,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = links.union(staged(_similar(open_pairs.toDF("a", "b"), bodies, percent), "similar"))
     labels = staged(connected_components(links), "labels")
 
-    rest = (index.select("key", "node", "n", "room").distinct().join(labels, "node", "left")
+    rest = (index.select("key", "node", "n", "room").join(labels, "node", "left")
             .withColumn("label", F.coalesce("label", "node")))
     mixed = rest.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y").select("key")
     rest = rest.join(mixed, "key").join(nodes.select("node", *_PARITY).dropDuplicates(["node"]), "node")
