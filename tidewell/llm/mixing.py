@@ -9,6 +9,7 @@ time. With whole-number weights the schedule repeats, so one period places a cor
 from __future__ import annotations
 
 import heapq
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,17 +18,22 @@ from tidewell.llm.common import staged
 from tidewell.sources.tables import read_table
 
 BLOCK_BYTES = 64 << 10
-#: Slots of one period; weights are rounded to whole slots.
+#: Slots of one period at least.
 PERIOD = 1000
+#: Slots that the lightest source gets in a period, which grows for it.
+LEAST_SLOTS = 4
 
 
 def whole_slots(weights: dict[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
-    """Split a period by weight: at least one slot for each source, largest remainders first."""
-    period = max(period, len(weights))
+    """Split a period by weight, largest remainders first.
+
+    The period is as long as the lightest source needs, so rounding moves no weight by more than a
+    quarter, and most by far less.
+    """
     total = sum(weights.values())
-    free = period - len(weights)
-    exact = {s: free * w / total for s, w in weights.items()}
-    slots = {s: 1 + int(x) for s, x in exact.items()}
+    period = max(period, math.ceil(LEAST_SLOTS * total / min(weights.values())))
+    exact = {s: period * w / total for s, w in weights.items()}
+    slots = {s: int(x) for s, x in exact.items()}
     left = period - sum(slots.values())
     for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s or ""))[:left]:
         slots[s] += 1
@@ -36,23 +42,25 @@ def whole_slots(weights: dict[str | None, float], period: int = PERIOD) -> dict[
 
 def one_period(slots: dict[str | None, int]) -> dict[str | None, list[int]]:
     """The time slots of each source's blocks by earliest deadline first."""
-    period = sum(slots.values())
-    releases = sorted(((k * period // q, -(-(k + 1) * period // q), i, s)
-                       for i, (s, q) in enumerate(slots.items()) for k in range(q)), key=lambda x: x[:3])
-    ready, at, out = [], 0, {s: [] for s in slots}
+    period, names, quota = sum(slots.values()), list(slots), list(slots.values())
+    waiting, ready, out = [(0, i) for i in range(len(names))], [], [[] for _ in names]
     for now in range(period):
-        while at < len(releases) and releases[at][0] <= now:
-            heapq.heappush(ready, releases[at][1:])
-            at += 1
-        out[heapq.heappop(ready)[2]].append(now)
-    return out
+        while waiting and waiting[0][0] <= now:
+            i = heapq.heappop(waiting)[1]
+            heapq.heappush(ready, (-(-(len(out[i]) + 1) * period // quota[i]), i))
+        i = heapq.heappop(ready)[1]
+        out[i].append(now)
+        if len(out[i]) < quota[i]:
+            heapq.heappush(waiting, (len(out[i]) * period // quota[i], i))
+    return dict(zip(names, out))
 
 
 def mixed_order(docs: DataFrame, power: float = 0.5, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The place of every document (doc_id, text, source) in the mix.
 
-    A source's target weight is its text size to the ``power``, which lifts small sources; a missing
-    source is one of its own. Returns doc_id, text_hash, source, weight, block, slot (the block's
+    A source's target weight is its text size to the ``power``, which lifts small sources; one that
+    does not fill a block counts as a block, which bounds the period by the root of the number of blocks
+    times that of sources. A missing source is one of its own. Returns doc_id, text_hash, source, weight, block, slot (the block's
     place in the mix), release, deadline and place (bytes of the source before the document). Rows
     equal in id, text and source take one place. Once a source has ended its slots stay empty, and
     the rest keep their order; nothing is dropped or repeated.
@@ -64,9 +72,10 @@ def mixed_order(docs: DataFrame, power: float = 0.5, block_bytes: int = BLOCK_BY
     if not totals:
         return sizes.selectExpr("doc_id", "text_hash", "source", "1D AS weight", "0L AS block", "0L AS slot",
                                 "0L AS release", "0L AS deadline", "0L AS place")
-    slots = whole_slots({r.source: float(r["size"]) ** power for r in totals})
+    slots = whole_slots({r.source: float(max(r["size"], block_bytes)) ** power for r in totals})
     period, plan = sum(slots.values()), one_period(slots)
-    plan = spark.createDataFrame([(s, slots[s], plan[s]) for s in slots], "of string, quota int, times array<int>")
+    plan = spark.createDataFrame([(s, slots[s], plan[s]) for s in slots], "of string, quota int, times array<int>",
+                                 verifySchema=False)
 
     # A source is summed up in parts, whose number and size both grow with the root of the corpus.
     parts = max(1, round(sum(r.n for r in totals) ** 0.5))
@@ -94,8 +103,8 @@ def mix_report(spark: SparkSession, root: str) -> DataFrame:
 
 def mixed(docs: DataFrame) -> DataFrame:
     """The documents with their columns unchanged, in partitions and rows that follow the mix."""
-    order = mixed_order(docs).select(F.col("doc_id").alias("mix_id"), F.col("text_hash").alias("mix_hash"),
-                                     F.col("source").alias("mix_source"), "slot", "place")
-    joined = docs.join(order, F.col("doc_id").eqNullSafe(F.col("mix_id")) & (F.xxhash64("text") == F.col("mix_hash"))
-                       & F.col("source").eqNullSafe(F.col("mix_source")))
-    return joined.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select(docs.columns)
+    docs, order = docs.alias("d"), mixed_order(docs).alias("o")
+    joined = docs.join(order, F.col("d.doc_id").eqNullSafe(F.col("o.doc_id")) & (F.xxhash64("d.text") == F.col("o.text_hash"))
+                       & F.col("d.source").eqNullSafe(F.col("o.source")))
+    mix = ["o.slot", "o.place"]
+    return joined.repartitionByRange(*mix).sortWithinPartitions(*mix).select("d.*")

@@ -31,8 +31,10 @@ SHARD_TOKENS = 1 << 20
 _KNOWN_WORDS = 1_000_000
 #: A control character that no ordinary word has.
 _MARK = "\x01"
-#: Signs after a letter or digit begin a word of their own; an apostrophe may belong to the letters.
-_BEFORE_SIGNS = r"([\p{L}\p{N}])([!-&(-/:-@\[-`{-~])"
+#: Signs after a letter or digit begin a word of their own; an apostrophe may belong to the letters. Only
+#: Latin and Cyrillic letters that stay one letter in lower case and in composed form; any others keep
+#: their signs, and the tokenizer splits them.
+_BEFORE_SIGNS = r"([A-Za-z0-9À-ÖØ-öø-įı-ſА-џ])([!-&(-/:-@\[-`{-~])"
 
 _SHARD = "part int, shard int, doc_ids array<long>, sizes array<long>, zeros array<long>, planes array<binary>"
 
@@ -179,7 +181,7 @@ class Encoder:
         return np.array([i for some in ids for i in some], np.uint32), np.array([len(i) for i in ids], np.int64)
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.ascii_lower(texts), _BEFORE_SIGNS, r"\1 \2"))
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, _BEFORE_SIGNS, r"\1 \2"))
         per_text = pc.list_value_length(words).to_numpy()
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()

@@ -64,6 +64,6 @@ def blocked_captures(captures: DataFrame, events: DataFrame) -> DataFrame:
               .agg(F.count_if(holds).alias("n"), F.max(F.when(holds, F.struct(F.length("entry"), "entry"))).alias("top"))
               .where("n > 0"))
     active = staged(active.select(F.col("url").alias("u"), F.col("fetched_at").alias("t"), "n", F.col("top.entry").alias("entry")), "listed")
-    return captures.join(active, (F.col("url") == F.col("u")) & (F.col("fetched_at") == F.col("t")), "left").select(
-        "page_id", "url", "fetched_at", F.col("n").isNotNull().alias("blocked"),
-        F.coalesce("n", F.lit(0)).alias("n_entries"), "entry")
+    return captures.alias("c").join(active.alias("a"), F.expr("c.url = a.u AND c.fetched_at = a.t"), "left").select(
+        "c.page_id", "c.url", "c.fetched_at", F.col("a.n").isNotNull().alias("blocked"),
+        F.coalesce("a.n", F.lit(0)).alias("n_entries"), "a.entry")
