@@ -144,7 +144,10 @@ def signatures(tokens: np.ndarray, count: np.ndarray, frequent: float, percent:
 
 
 def _index(docs: DataFrame, counters: np.ndarray, percent: int) -> DataFrame:
-    """Index rows (key, parts, part, node, n, rank, room); a lower rank means more widely shared content."""
+    """Index rows (key, room, parts, part, node, n, rank); a lower rank means more widely shared content.
+
+    What differs between the rows of a set comes first, so that the rest compresses to a few bytes.
+    """
     held = docs.sparkSession.sparkContext.broadcast(counters)
     frequent = 50 + 4 * float(counters.mean())
 
@@ -160,15 +163,15 @@ def _index(docs: DataFrame, counters: np.ndarray, percent: int) -> DataFrame:
                 node = _node(tokens)
                 parts = sizes.astype(np.int64) // SPLIT_ROWS + 1
                 rank = -int(1000 * np.log2(count + 1.0).mean())
-                out.append((keys.view(np.int64), parts, node % parts,
-                            *(np.full(len(keys), v) for v in (node, len(tokens), rank)), room))
+                out.append((keys.view(np.int64), room, parts, node % parts,
+                            *(np.full(len(keys), v) for v in (node, len(tokens), rank))))
             if out:
                 cols = [np.concatenate(c) for c in zip(*out)]
-                kinds = [np.int64, np.int32, np.int32, np.int64, np.int32, np.int32, np.int32]
+                kinds = [np.int64, np.int32, np.int32, np.int32, np.int64, np.int32, np.int32]
                 yield pa.RecordBatch.from_arrays([pa.array(c.astype(k)) for c, k in zip(cols, kinds)],
-                                                 names=["key", "parts", "part", "node", "n", "rank", "room"])
+                                                 names=["key", "room", "parts", "part", "node", "n", "rank"])
 
-    return docs.select("text").mapInArrow(run, "key long, parts int, part int, node long, n int, rank int, room int")
+    return docs.select("text").mapInArrow(run, "key long, room int, parts int, part int, node long, n int, rank int")
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -179,10 +182,10 @@ def _packed(docs: DataFrame) -> DataFrame:
         for batch in slices(batches, "text"):
             body = [press.compress((t.as_py() or "").encode()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(body, pa.binary())],
-                                             names=["packed_id", "packed_hash", "body"])
+                                             names=["doc_id", "text_hash", "body"])
 
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        run, "packed_id long, packed_hash long, body binary")
+        run, "doc_id long, text_hash long, body binary")
 
 
 def _similar(pairs: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
@@ -235,8 +238,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     shown = nodes.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("shown"))
     wanted = index.select("node").distinct().join(shown, "node").select("node", "shown.*")
-    same_row = F.col("packed_id").eqNullSafe(F.col("doc_id")) & (F.col("packed_hash") == F.col("text_hash"))
-    bodies = staged(_packed(docs).join(wanted, same_row).select("node", "body").dropDuplicates(["node"]), "bodies")
+    # Rows that agree in this key have the same text, so a missing id may stand for any number. Repeated rows
+    # are dropped by it too, as the join has already dealt them out that way.
+    row = ["doc_id", "text_hash"]
+    packed, wanted = (x.withColumn("doc_id", F.coalesce("doc_id", F.lit(0))) for x in (_packed(docs), wanted))
+    bodies = staged(packed.join(wanted, row).dropDuplicates(row).select("node", "body"), "bodies")
     # The most central pivot of a node settles nearly all of a large group with one comparison each.
     best = pairs.groupBy("node").agg(F.min(F.struct("rank", "pivot")).alias("best")).select("node", "best.pivot")
     links = staged(_similar(best.select(F.col("pivot").alias("a"), F.col("node").alias("b")), bodies, percent), "similar")
