@@ -36,6 +36,8 @@ _MARK = "\x01"
 #: their signs, and the tokenizer splits them.
 _BEFORE_SIGNS = r"([A-Za-z0-9À-ÖØ-öø-įı-ſА-џ])([!-&(-/:-@\[-`{-~])"
 
+_ACCENTED = r"[A-Z]\p{M}"
+
 _SHARD = "part int, shard int, doc_ids array<long>, sizes array<long>, zeros array<long>, planes array<binary>"
 
 
@@ -125,7 +127,8 @@ class WaveletMatrix:
 class Encoder:
     """Ids of whole texts. A tokenizer that drops white space and letter case sees each word once.
 
-    Texts with the string of an added token, such as an end marker, are always encoded whole.
+    Texts with the string of an added token, such as an end marker, are always encoded whole, and so are
+    those with an accent of its own after a letter, which may compose differently in lower case.
     """
 
     def __init__(self, path: str):
@@ -137,7 +140,8 @@ class Encoder:
         whole, *parts = self._plain(["\tAb, \nb's.\rc\x0b3)\x0cD  ", "ab", ",", "b's", ".", "c", "3", ")", "d"])
         self.mark = self._plain([_MARK])[0]
         self.apart = whole == sum(parts, []) and len(self.mark) == 1
-        self.added = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
+        added = (re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.kept_whole = "|".join([*added, _ACCENTED])
         self._forget()
 
     def _forget(self) -> None:
@@ -165,15 +169,14 @@ class Encoder:
         texts = texts.fill_null("")
         if not self.apart:
             return self._whole(texts)
-        if self.added:
-            marked = pc.match_substring_regex(texts, self.added, ignore_case=True)
-            if pc.any(marked).as_py():
-                ids, sizes = self._by_word(pc.if_else(marked, "", texts))
-                more, counts = self._whole(texts.filter(marked))
-                at = np.flatnonzero(marked.to_numpy(zero_copy_only=False))
-                ids = np.insert(ids, np.repeat(np.cumsum(sizes)[at], counts), more)
-                sizes[at] = counts
-                return ids, sizes
+        marked = pc.match_substring_regex(texts, self.kept_whole, ignore_case=True)
+        if pc.any(marked).as_py():
+            ids, sizes = self._by_word(pc.if_else(marked, "", texts))
+            more, counts = self._whole(texts.filter(marked))
+            at = np.flatnonzero(marked.to_numpy(zero_copy_only=False))
+            ids = np.insert(ids, np.repeat(np.cumsum(sizes)[at], counts), more)
+            sizes[at] = counts
+            return ids, sizes
         return self._by_word(texts)
 
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -181,7 +184,7 @@ class Encoder:
         return np.array([i for some in ids for i in some], np.uint32), np.array([len(i) for i in ids], np.int64)
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, _BEFORE_SIGNS, r"\1 \2"))
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.ascii_lower(texts), _BEFORE_SIGNS, r"\1 \2"))
         per_text = pc.list_value_length(words).to_numpy()
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
