@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 
 from tidewell.operators.indicators import add_zscore
+from tidewell.operators.pipeline import feature_table
 from tidewell.operators.reshape import CELLS_PER_TASK, spread
 from tidewell.spec import FEED
 
@@ -41,3 +42,9 @@ def test_zscores_join_short_frames_and_equal_direct_ones(spark):
         want = [np.nan if np.isnan(w).any() else 0.0 if np.ptp(w) == 0 else (w[-1] - w.mean()) / (w.std(ddof=1) + 1e-8)
                 for w in parts]
         assert np.allclose(got[f"zscore_{n}d"].to_numpy(float), want, rtol=1e-7, atol=1e-9, equal_nan=True)
+
+
+def test_feature_table_shuffles_only_raw_rows(spark):
+    table, _ = feature_table(daily(spark, [1.0, 2.0, 4.0], series=3), FEED, ["a"])
+    assert plan(table).count("Exchange ") == 1
+    assert table.count() == 9
