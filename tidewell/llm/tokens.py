@@ -10,8 +10,10 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, repeat
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: A shard is closed once it holds so many ids; a document stays whole.
 SHARD_TOKENS = 1 << 20
 #: Distinct words whose ids a Python worker remembers.
-_KNOWN_WORDS = 1_000_000
+_KNOWN_WORDS = 500_000
+#: New words encoded at once; the library's results take far more memory than the ids.
+_NEW_WORDS = 20_000
 #: A control character that no ordinary word has.
 _MARK = "\x01"
 #: Signs after a letter or digit begin a word of their own; an apostrophe may belong to the letters. Only
@@ -127,6 +131,7 @@ class WaveletMatrix:
 class Encoder:
     """Ids of whole texts. A tokenizer that drops white space and letter case sees each word once.
 
+    Words of plain letters go to its model without the expressions that cut other words.
     Texts with the string of an added token, such as an end marker, are always encoded whole, and so are
     those with an accent of its own after a letter, which may compose differently in lower case.
     """
@@ -140,6 +145,9 @@ class Encoder:
         whole, *parts = self._plain(["\tAb, \nb's.\rc\x0b3)\x0cD  ", "ab", ",", "b's", ".", "c", "3", ")", "d"])
         self.mark = self._plain([_MARK])[0]
         self.apart = whole == sum(parts, []) and len(self.mark) == 1
+        self.model = self.tokenizer.model
+        pairs = [a + b for a in ascii_lowercase for b in ascii_lowercase]
+        self.direct = self._plain(pairs) == [self._letters(w) for w in pairs]
         added = (re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
         self.kept_whole = "|".join([*added, _ACCENTED])
         self._forget()
@@ -151,18 +159,31 @@ class Encoder:
     def _plain(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _letters(self, word: str) -> list[int]:
+        return [t.id for t in self.model.tokenize(word)]
+
     def _learn(self, words: list[str]) -> None:
-        """Encode new words, many in one text with a mark after each."""
-        odd = [w for w in words if _MARK in w]
-        plain = [w for w in words if _MARK not in w] if odd else words
-        lines = [f" {_MARK} ".join([*plain[k:k + 1000], ""]) for k in range(0, len(plain), 1000)]
-        ids = np.array([i for some in self._plain(lines) for i in some], np.uint32)
-        marks = np.flatnonzero(ids == self.mark[0])
-        sizes = np.diff(marks, prepend=-1) - 1
-        rest = self._plain(odd)
-        self.table = np.concatenate([self.table, np.delete(ids, marks), *(np.array(i, np.uint32) for i in rest)])
-        self.size = np.concatenate([self.size, sizes, [len(i) for i in rest]]).astype(np.int64)
-        self.code.update(zip([*plain, *odd], range(len(self.code), len(self.size))))
+        """Encode new words; those of other signs than plain letters many in one text with a mark after each."""
+        letters, plain, odd = [], [], []
+        for w in words:
+            (letters if self.direct and w.isascii() and w.isalpha() else odd if _MARK in w else plain).append(w)
+        ids, sizes = [self.table], [self.size]
+        for k in range(0, len(plain), _NEW_WORDS):
+            some = plain[k:k + _NEW_WORDS]
+            lines = [f" {_MARK} ".join([*some[i:i + 1000], ""]) for i in range(0, len(some), 1000)]
+            marked = np.array([i for line in self._plain(lines) for i in line], np.uint32)
+            marks = np.flatnonzero(marked == self.mark[0])
+            ids.append(np.delete(marked, marks))
+            sizes.append(np.diff(marks, prepend=-1) - 1)
+        for rest in (map(self._letters, letters), self._plain(odd)):
+            counts, flat = array("q"), array("I")
+            for some in rest:
+                counts.append(len(some))
+                flat.extend(some)
+            ids.append(np.array(flat, np.uint32))
+            sizes.append(np.array(counts, np.int64))
+        self.table, self.size = np.concatenate(ids), np.concatenate(sizes)
+        self.code.update(zip([*plain, *letters, *odd], range(len(self.code), len(self.size))))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has; a null text has none."""
@@ -187,12 +208,14 @@ class Encoder:
         words = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.ascii_lower(texts), _BEFORE_SIGNS, r"\1 \2"))
         per_text = pc.list_value_length(words).to_numpy()
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         if len(self.code) > _KNOWN_WORDS:
             self._forget()
-        if new := [w for w in distinct if w not in self.code]:
-            self._learn(new)
-        word = np.fromiter(map(self.code.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        code = np.fromiter(map(self.code.get, distinct, repeat(-1)), np.int64, len(distinct))
+        if len(new := np.flatnonzero(code < 0)):
+            self._learn(distinct[new].tolist())
+            code[new] = [self.code[w] for w in distinct[new]]
+        word = code[coded.indices.to_numpy()]
         count, start = self.size[word], (np.cumsum(self.size) - self.size)[word]
         ends = np.cumsum(count)
         ids = self.table[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - (ends - count), count)]
@@ -228,7 +251,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, order: list[Column
                 ("part", pa.int32()), ("shard", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
                 ("sizes", pa.list_(pa.int64())), ("zeros", pa.list_(pa.int64())), ("planes", pa.list_(pa.binary()))]))
 
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text"):
             ids, sizes = encoder.encode(batch.column("text"))
             held.append((batch.column("doc_id").to_pylist(), sizes + 1, _with_end(ids, sizes)))
             full += len(ids) + len(sizes)
