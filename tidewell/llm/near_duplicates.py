@@ -46,14 +46,24 @@ PARITY_BITS = 320
 _PARITY = [f"parity{k}" for k in range(PARITY_BITS // 64)]
 #: An index entry expected to hold more nodes than this is split over several tasks.
 SPLIT_ROWS = 20_000
+#: Bytes of text that are hashed at once, which takes some 60 times as much memory.
+_HASHED_BYTES = 1 << 20
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
-    """The sorted distinct shingle hashes of every text."""
+    """The sorted distinct shingle hashes of every text.
+
+    However many bytes the texts have, as when unpacked from compressed rows, memory is that of one step.
+    """
+    steps = slices(iter([pa.record_batch([texts], ["text"])]), "text", _HASHED_BYTES)
+    return [found for step in steps for found in _sets(step.column("text"))]
+
+
+def _sets(texts: pa.Array) -> list[np.ndarray]:
     words = words_of(texts, lower=True)
     value, at = shingles_of(words)
     cuts = np.searchsorted(words.doc[at], np.arange(1, len(texts)))
-    sets = [np.unique(x) for x in np.split(value, cuts)] if len(texts) else []
+    sets = [np.unique(x) for x in np.split(value, cuts)]
     for h, d in zip(*short_hashes(words)):
         sets[d] = np.array([h], np.uint64)
     return sets
